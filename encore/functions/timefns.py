@@ -53,3 +53,17 @@ def calendar_parts(ts_col="start_time") -> list[Column]:
         F.year(c).alias("year"),
         (F.dayofweek(c) - 1).alias("weekday"),
     ]
+
+
+def ntz_to_instant(c) -> Column:
+    """A zone-free wall-clock time as the instant of that wall clock in UTC (TIMESTAMP).
+
+    Streaming watermarks and windows need TIMESTAMP; converting through epoch
+    milliseconds keeps the result independent of the session time zone.
+    """
+    return F.timestamp_millis(F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), _col(c)))
+
+
+def instant_to_ntz(c) -> Column:
+    """The UTC wall clock of an instant, as TIMESTAMP_NTZ."""
+    return millis_to_timestamp(F.unix_millis(_col(c)))
