@@ -160,3 +160,18 @@ def test_similar_listeners_recall_and_exact_values(spark):
         true_top |= {(u, v) for _, v in cands}
     returned = {(r["user_id"], r["other_user_id"]) for r in got}
     assert len(true_top & returned) >= 0.9 * len(true_top)
+
+
+def test_weekly_estimates_from_daily_sketches_are_close(spark, small):
+    from encore.functions.timefns import event_date, week_start
+    from encore.plans.listening_graph import weekly_listener_estimates
+    from encore.sources.tables import listen_log
+    got = {(r["week_start"], r["level"]): r for r in weekly_listener_estimates(spark, small).collect()}
+    plays = listen_log(spark, small).where("page = 'NextSong'").distinct()
+    exact = (plays.groupBy(week_start(event_date("ts")).alias("w"), "level")
+             .agg(F.countDistinct("user_id").alias("n"), F.count(F.lit(1)).alias("p")).collect())
+    assert len(exact) == len(got)
+    for r in exact:
+        g = got[(r["w"], r["level"])]
+        assert g["n_plays"] == r["p"]
+        assert abs(g["est_listeners"] - r["n"]) <= 0.05 * r["n"]
