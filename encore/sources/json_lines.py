@@ -58,55 +58,54 @@ def parsed_object(line: Column) -> Column:
         F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def _is_number_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, is_bad) of a bound value given as text; "" and null give null."""
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        # A whole number written with a zero fraction (10.0) is not a fraction.
+        trimmed = F.regexp_replace(trimmed, r"^(-?[0-9]+)\.0+$", "$1")
+    present = text.isNotNull() & (trimmed != "")
+    value = F.when(present, trimmed.try_cast(dtype))
+    return value.cast(dtype), present & value.isNull()
 
 
 def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType]],
                 line_col: str = "line") -> DataFrame:
     """Parse and type each line; adds ``reason`` and the bound columns.
 
-    ``bindings`` lists (column, variant path, last key, type) in staged column order.
-    Blank lines are dropped. The work runs as a few narrow projections (parse, pick
-    each value, read its kind and text, type it) so each stays small enough for
-    whole-stage code generation and every value is extracted once.
+    ``bindings`` lists (column, variant path, key, type) in staged column order.
+    Blank lines are dropped. Each line is parsed twice in total, whatever the number of
+    columns: once as a VARIANT to check it is exactly one object, once by ``from_json``
+    with every top-level key read as text. Numeric columns cast that text; text columns
+    keep it, except that a bare JSON number keeps its original spelling from the line.
+    Keys below the top level are read from the VARIANT.
     """
     keep = list(lines.columns)
     line = F.col(line_col)
-    n = len(bindings)
-    base = lines.where(~_blank(line)).select(*keep, parsed_object(line).alias("__obj"))
-    picked = base.select(*keep, "__obj", *[
-        F.try_variant_get("__obj", path, "variant").alias(f"__v{i}")
-        for i, (_, path, _, _) in enumerate(bindings)])
-    described = picked.select(*keep, "__obj", *[c for i in range(n) for c in (
-        F.schema_of_variant(f"__v{i}").alias(f"__k{i}"),
-        (F.col(f"__v{i}").isNull() | F.is_variant_null(f"__v{i}")).alias(f"__a{i}"),
-        F.try_variant_get(f"__v{i}", "$", "string").alias(f"__t{i}"),
-        F.when(F.col(f"__v{i}").isNotNull() & ~F.schema_of_variant(f"__v{i}").isin("STRING", "BOOLEAN", "VOID")
-               & ~_is_number_kind(F.schema_of_variant(f"__v{i}")), F.to_json(f"__v{i}")).alias(f"__j{i}"))])
+    top = [b for b in bindings if b[1] == "$['" + b[2].replace("'", "\\'") + "']"]
+    schema = ", ".join(f"`{key}` STRING" for _, _, key, _ in top) or "`_none` STRING"
+    base = (lines.where(~_blank(line))
+            .select(*keep, parsed_object(line).alias("__obj"), F.from_json(line, schema).alias("__s")))
     values, bads = [], []
-    for i, (name, _, key, dtype) in enumerate(bindings):
-        kind, absent, text = F.col(f"__k{i}"), F.col(f"__a{i}"), F.col(f"__t{i}")
+    for name, path, key, dtype in bindings:
+        if (name, path, key, dtype) in top:
+            text = F.col("__s").getField(key)
+        else:
+            text = F.try_variant_get(F.try_variant_get("__obj", path, "variant"), "$", "string")
         if isinstance(dtype, T.StringType):
             raw_number = F.regexp_extract(line, '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER, 1)
-            value = (F.when(absent, F.lit(None).cast("string"))
-                     .when(kind.isin("STRING", "BOOLEAN"), text)
-                     .when(_is_number_kind(kind), F.when(raw_number != "", raw_number).otherwise(text))
-                     .otherwise(F.col(f"__j{i}")))
+            value = F.when(text.rlike(r"^-?[0-9]") & (raw_number != ""), raw_number).otherwise(text)
             bad = F.lit(False)
         else:
-            trimmed = F.trim(text, F.lit(" \t\r\n"))
-            usable = (kind == "STRING") | _is_number_kind(kind)
-            value = F.when(~absent & usable & (trimmed != ""), trimmed.try_cast(dtype)).cast(dtype)
-            bad = ~absent & (~usable | ((trimmed != "") & trimmed.try_cast(dtype).isNull()))
+            value, bad = _typed(text, dtype)
         values.append(value.alias(name))
-        bads.append(bad.alias(f"__b{i}"))
-    typed = described.select(*keep, "__obj", *values, *bads)
-    any_bad = F.greatest(*[F.col(f"__b{i}").cast("int") for i in range(n)]) == 1 if n > 1 \
-        else F.col("__b0")
+        bads.append(bad)
+    any_bad = F.lit(False)
+    for b in bads:
+        any_bad = any_bad | b
     reason = (F.when(F.col("__obj").isNull(), F.lit("malformed"))
               .when(any_bad, F.lit("bad_value")))
-    return typed.select(*keep, reason.alias("reason"), *[name for name, _, _, _ in bindings])
+    return base.select(*keep, reason.alias("reason"), *values)
 
 
 def log_bindings(paths: list[tuple[int, str]]) -> list[tuple[str, str, str, T.DataType]]:
