@@ -27,7 +27,7 @@ def not_in(df: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 
 def known_users_guard(candidates: DataFrame, songplays: DataFrame) -> DataFrame:
-    """Fact guard as the warehouse first wrote it: a user with any stored play is skipped.
+    """Legacy fact guard: a user with any stored play is skipped.
 
     Its correlated subquery compares each stored column with itself, so it reduces to
     ``user_id NOT IN (stored user ids)``: once a listener has a fact row, every later

@@ -394,31 +394,29 @@ def versions_from_starts(starts: DataFrame) -> DataFrame:
 
 
 def user_level_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tier history per listener as validity intervals."""
-    rows = _log(spark, source_dir).where(F.col("user_id").isNotNull()).distinct()
-    return level_versions(rows)
+    """Tier history per listener as validity intervals, merged batch by landed day."""
+    from encore.plans.tiers import level_history_by_day
+    return level_history_by_day(spark, _log(spark, source_dir))
 
 
 USERS_LATEST_LEVEL_SQL = """
-WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong' AND user_id IS NOT NULL)
-SELECT user_id,
-       arg_max(first_name, row(ts, item_session, CASE WHEN level = 'paid' THEN 1 ELSE 0 END)) AS first_name,
-       arg_max(last_name, row(ts, item_session, CASE WHEN level = 'paid' THEN 1 ELSE 0 END)) AS last_name,
-       arg_max(gender, row(ts, item_session, CASE WHEN level = 'paid' THEN 1 ELSE 0 END)) AS gender,
-       arg_max(level, row(ts, item_session, CASE WHEN level = 'paid' THEN 1 ELSE 0 END)) AS level,
-       make_timestamp(max(ts) * 1000) AS last_play
-FROM p GROUP BY user_id
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, item_session DESC,
+                 CASE WHEN level = 'paid' THEN 1 ELSE 0 END DESC, coalesce(first_name, '') DESC,
+                 coalesce(last_name, '') DESC, coalesce(gender, '') DESC) AS rn
+           FROM listen_log WHERE page = 'NextSong' AND user_id IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level, make_timestamp(ts * 1000) AS last_play FROM p WHERE rn = 1
 """
 
 
 def latest_profile(plays: DataFrame) -> DataFrame:
     """Per listener, the profile of their latest play (greatest ts, then item_session,
-    then 'paid' before 'free'), as a users row with last_play.
+    then 'paid' before 'free', then greater names and gender), as a users row with last_play.
 
     The latest play wins through one max over a struct, a mergeable aggregate, so
     merging batches in any order, or a batch twice, gives the same table.
     """
     key = F.struct("ts", "item_session", F.when(F.col("level") == "paid", 1).otherwise(0).alias("p"),
+                   *[F.coalesce(c, F.lit("")).alias("_" + c) for c in ("first_name", "last_name", "gender")],
                    "first_name", "last_name", "gender", "level")
     best = plays.groupBy("user_id").agg(F.max(key).alias("b"))
     return best.select("user_id", F.col("b.first_name").alias("first_name"),
@@ -470,33 +468,40 @@ def platform_share(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- songs and artists
 SONG_FEEDBACK_SQL = """
 WITH r AS (SELECT DISTINCT * FROM listen_log),
-o AS (SELECT page,
-             last(CASE WHEN page = 'NextSong' THEN row(song, artist) END IGNORE NULLS)
-               OVER (PARTITION BY session_id ORDER BY ts, item_session
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS credited
-      FROM r)
-SELECT credited[1] AS song, credited[2] AS artist,
-       count(*) FILTER (WHERE page = 'Thumbs Up') AS n_up, count(*) FILTER (WHERE page = 'Thumbs Down') AS n_down
-FROM o WHERE page IN ('Thumbs Up', 'Thumbs Down') AND credited IS NOT NULL GROUP BY 1, 2
+g AS (SELECT session_id, ts, item_session,
+             max(CASE WHEN page = 'NextSong' THEN row(coalesce(song, ''), coalesce(artist, ''), song, artist) END) AS play,
+             count(*) FILTER (WHERE page = 'Thumbs Up') AS up, count(*) FILTER (WHERE page = 'Thumbs Down') AS down
+      FROM r GROUP BY session_id, ts, item_session),
+o AS (SELECT up, down,
+             last(play IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY ts, item_session
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS credited
+      FROM g)
+SELECT credited[3] AS song, credited[4] AS artist, sum(up)::BIGINT AS n_up, sum(down)::BIGINT AS n_down
+FROM o WHERE credited IS NOT NULL AND up + down > 0 GROUP BY 1, 2
 """
 
 
 def song_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Thumbs up and down per song, each credited to the latest earlier play of its session.
 
-    The window runs per session_id; a session is one visit of one listener, so its
-    rows are few.
+    Rows are ordered by (ts, item_session) within a session; a play at the same
+    position as the rating is not earlier, and of several plays at one position the
+    greatest (song, artist) counts, a null compared as empty text. The window runs per session_id over positions; a
+    session is one visit of one listener, so its rows are few.
     """
     rows = distinct_log(_log(spark, source_dir))
+    positions = rows.groupBy("session_id", "ts", "item_session").agg(
+        F.max(F.when(F.col("page") == "NextSong", F.struct(
+            F.coalesce("song", F.lit("")).alias("k1"), F.coalesce("artist", F.lit("")).alias("k2"),
+            "song", "artist"))).alias("play"),
+        F.count_if(F.col("page") == "Thumbs Up").alias("up"),
+        F.count_if(F.col("page") == "Thumbs Down").alias("down"))
     w = (Window.partitionBy("session_id").orderBy("ts", "item_session")
          .rowsBetween(Window.unboundedPreceding, -1))
-    credited = F.last(F.when(F.col("page") == "NextSong", F.struct("song", "artist")), ignorenulls=True).over(w)
-    rated = (rows.select("session_id", "ts", "item_session", "page", "song", "artist")
-             .withColumn("c", credited)
-             .where(F.col("page").isin("Thumbs Up", "Thumbs Down") & F.col("c").isNotNull()))
+    rated = (positions.withColumn("c", F.last("play", ignorenulls=True).over(w))
+             .where(F.col("c").isNotNull() & ((F.col("up") + F.col("down")) > 0)))
     return rated.groupBy(F.col("c.song").alias("song"), F.col("c.artist").alias("artist")).agg(
-        F.count_if(F.col("page") == "Thumbs Up").alias("n_up"),
-        F.count_if(F.col("page") == "Thumbs Down").alias("n_down"))
+        F.sum("up").cast("long").alias("n_up"), F.sum("down").cast("long").alias("n_down"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int) -> DataFrame:

@@ -5,7 +5,7 @@ Two load modes differ only on a filled warehouse:
 * ``incremental``: a fact row is appended unless a stored row has the same user,
   start time and session; time rows only for new start times. Reloading the same
   data changes nothing.
-* ``as_written``: the original guards: once a listener has any fact row, their
+* ``as_written``: the legacy guards of the first warehouse release: once a listener has any fact row, their
   later plays are dropped, and every load appends all stored start times to time.
 """
 
@@ -44,7 +44,7 @@ def two_loads(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
 
 
 def reload_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two loads with the original guards: blocked users and repeated time rows."""
+    """Two loads with the legacy guards: blocked users and repeated time rows."""
     return two_loads(spark, source_dir, "as_written")
 
 
@@ -167,7 +167,7 @@ def songplays_export_by_month(spark: SparkSession, source_dir: str) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-# Reference SQL building blocks: staged candidates of each batch.
+# Expected-result SQL building blocks: staged candidates of each batch.
 _CANDIDATES = """
 SELECT DISTINCT make_timestamp((e.ts - (e.ts % 1000 + 1000) % 1000) * 1000) AS start_time,
        e.user_id, e.level, c.song_id, c.artist_id, e.session_id, e.location, e.user_agent
@@ -184,7 +184,7 @@ n_songs AS (SELECT count(*) AS n FROM (SELECT DISTINCT song_id, title, artist_id
 n_artists AS (SELECT count(*) AS n FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalogue))
 """
 
-# Reference SQL: table counts after two loads with the original guards.
+# Expected result in SQL: table counts after two loads with the legacy guards.
 RELOAD_AS_WRITTEN_SQL = f"""
 WITH {_BATCHES},
 sp2 AS (SELECT * FROM cand2 WHERE user_id NOT IN (SELECT user_id FROM sp1)),
@@ -201,7 +201,7 @@ SELECT * FROM (VALUES
   ('time', (SELECT count(*) FROM t1) + (SELECT count(*) FROM t2))) v(table_name, n_rows)
 """
 
-# Reference SQL: table counts after two incremental loads.
+# Expected result in SQL: table counts after two incremental loads.
 RELOAD_INCREMENTAL_SQL = f"""
 WITH {_BATCHES},
 sp2 AS (SELECT * FROM cand2 c WHERE NOT EXISTS (SELECT 1 FROM sp1 s WHERE s.user_id = c.user_id
@@ -217,7 +217,7 @@ SELECT * FROM (VALUES
   ('time', (SELECT count(DISTINCT start_time) FROM sp))) v(table_name, n_rows)
 """
 
-# Reference SQL: star-table counts of one load into an empty warehouse.
+# Expected result in SQL: star-table counts of one load into an empty warehouse.
 STAR_COUNTS_SQL = f"""
 WITH sp AS ({_CANDIDATES.format(log="listen_log")})
 SELECT * FROM (VALUES
@@ -228,7 +228,7 @@ SELECT * FROM (VALUES
   ('time', (SELECT count(DISTINCT start_time) FROM sp))) v(table_name, n_rows)
 """
 
-# Reference SQL: rows per year and month folder of the fact export.
+# Expected result in SQL: rows per year and month folder of the fact export.
 SONGPLAYS_EXPORT_BY_MONTH_SQL = f"""
 WITH sp AS ({_CANDIDATES.format(log="listen_log")})
 SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month, count(*) AS n_rows

@@ -15,7 +15,7 @@ PLAY_COLUMNS = ["page", "ts", "user_id", "level", "session_id", "location", "use
                 "song", "artist"]
 USER_SOURCE_COLUMNS = ["page", "user_id", "first_name", "last_name", "gender", "level"]
 
-# Reference SQL: the songplays fact without its generated id.
+# Expected result in SQL: the songplays fact without its generated id.
 SONGPLAYS_SQL = """
 SELECT DISTINCT make_timestamp((e.ts - (e.ts % 1000 + 1000) % 1000) * 1000) AS start_time,
        e.user_id, e.level, c.song_id, c.artist_id, e.session_id, e.location, e.user_agent
@@ -23,25 +23,25 @@ FROM listen_log e JOIN song_catalogue c ON e.song = c.title AND e.artist = c.art
 WHERE e.page = 'NextSong'
 """
 
-# Reference SQL: the users dimension of a first load.
+# Expected result in SQL: the users dimension of a first load.
 USERS_DIMENSION_SQL = """
 SELECT DISTINCT user_id, first_name, last_name, gender, level
 FROM listen_log WHERE page = 'NextSong'
 """
 
-# Reference SQL: the songs dimension of a first load.
+# Expected result in SQL: the songs dimension of a first load.
 SONGS_DIMENSION_SQL = """
 SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue
 """
 
-# Reference SQL: the artists dimension of a first load.
+# Expected result in SQL: the artists dimension of a first load.
 ARTISTS_DIMENSION_SQL = """
 SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
        artist_latitude AS lattitude, artist_longitude AS longitude
 FROM song_catalogue
 """
 
-# Reference SQL: the calendar dimension of a first load.
+# Expected result in SQL: the calendar dimension of a first load.
 TIME_DIMENSION_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL}), t AS (SELECT DISTINCT start_time FROM sp WHERE start_time IS NOT NULL)
 SELECT start_time,
@@ -54,13 +54,13 @@ SELECT start_time,
 FROM t
 """
 
-# Reference SQL: audience report over the users dimension.
+# Expected result in SQL: audience report over the users dimension.
 AUDIENCE_BY_GENDER_LEVEL_SQL = f"""
 WITH users AS ({USERS_DIMENSION_SQL})
 SELECT gender, level, count(user_id) AS count FROM users GROUP BY gender, level
 """
 
-# Reference SQL: the five most played songs over the star tables.
+# Expected result in SQL: the five most played songs over the star tables.
 TOP_SONGS_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL}), songs AS ({SONGS_DIMENSION_SQL}), artists AS ({ARTISTS_DIMENSION_SQL})
 SELECT s.song_id, s.title, a.name AS artist, count(sp.song_id) AS n_plays
@@ -70,14 +70,14 @@ ORDER BY n_plays DESC, s.song_id ASC NULLS FIRST, s.title ASC NULLS FIRST, artis
 LIMIT 5
 """
 
-# Reference SQL: plays joined to song and artist details.
+# Expected result in SQL: plays joined to song and artist details.
 PLAYS_WITH_SONG_DETAILS_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL}), songs AS ({SONGS_DIMENSION_SQL}), artists AS ({ARTISTS_DIMENSION_SQL})
 SELECT sp.start_time, sp.user_id, sp.session_id, sp.level, sp.song_id, s.title, a.artist_id, a.name
 FROM sp JOIN songs s ON s.song_id = sp.song_id JOIN artists a ON a.artist_id = sp.artist_id
 """
 
-# Reference SQL: fact plays per weekday and hour.
+# Expected result in SQL: fact plays per weekday and hour.
 HOURLY_WEEKDAY_PROFILE_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL})
 SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time) AS INTEGER) AS hour,
@@ -85,7 +85,7 @@ SELECT CAST(dayofweek(start_time) AS INTEGER) AS weekday, CAST(hour(start_time)
 FROM sp GROUP BY 1, 2
 """
 
-# Reference SQL: artist reach over the fact table.
+# Expected result in SQL: artist reach over the fact table.
 ARTIST_REACH_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL})
 SELECT artist_id, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners,
@@ -93,7 +93,7 @@ SELECT artist_id, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners,
 FROM sp GROUP BY artist_id
 """
 
-# Reference SQL: song pairs played together in at least three sessions.
+# Expected result in SQL: song pairs played together in at least three sessions.
 SONG_CO_LISTEN_PAIRS_SQL = f"""
 WITH sp AS ({SONGPLAYS_SQL}),
 ss AS (SELECT DISTINCT user_id, session_id, song_id FROM sp)

@@ -121,3 +121,20 @@ def test_streams_survive_restart(spark):
     expected = sorted(tuple(r) for r in sessionize(both.where("user_id IS NOT NULL").distinct()).collect())
     assert got == expected
     assert [r[1] for r in got if r[0] == 1] == [1, 2]
+
+
+def test_level_history_merges_equal_one_pass(spark):
+    from encore.plans.tiers import LevelHistoryTable
+    levels = ["free", "free", "paid", "paid", "free", "paid", "paid", "free"]
+    rows = events(spark, [dict(user_id=1 + i % 2, level=lv, ts=T0 + i * 1000, item_session=i)
+                          for i, lv in enumerate(levels)])
+    first, second = rows.where(f"ts < {T0 + 4000}"), rows.where(f"ts >= {T0 + 4000}")
+    table = LevelHistoryTable(spark)
+    table.merge(first)
+    table.merge(second)   # in-order batch: closes open versions where the tier changes
+    want = sorted(tuple(r) for r in level_versions(rows).collect())
+    assert sorted(tuple(r) for r in table.table().collect()) == want
+    late = LevelHistoryTable(spark)
+    late.merge(second)
+    late.merge(first, rows_so_far=rows)   # older rows: listeners rebuilt from all rows so far
+    assert sorted(tuple(r) for r in late.table().collect()) == want
