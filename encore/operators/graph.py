@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from encore.session import ensure_checkpoint_dir
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
              max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank; ranks sum to 1.
 
     ``nodes``: (id); ``edges``: (src, dst, weight). A node without out-edges spreads
     its rank evenly over all nodes. Stops when the largest relative change of any
-    rank falls below ``tol``.
+    rank falls below ``tol``; as each step contracts errors by ``damping``, the
+    distance to the fixed point is then at most tol * damping / (1 - damping).
+    One aggregate per iteration yields both the change and the next dangling mass.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -36,8 +38,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              .select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK))
     base = (1.0 - damping) / n
+    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         # One read of the current vector per iteration: each node row yields itself
         # (carrying its flags and old rank) and one contribution per out-edge.
         spread = ranks.join(links, ranks["id"] == links["src"], "left").select(F.explode(F.array(
@@ -55,7 +57,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             new = new.checkpoint()
         else:
             new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        change = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+        stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
+        change, dangling = stats["change"], stats["dangling"] or 0.0
         ranks.unpersist()
         ranks = new.drop("_old")
         if change is not None and change < tol:

@@ -16,7 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.timefns import start_time
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENT_COLUMNS, STAR_ORDER
 from encore.session import ensure_checkpoint_dir, new_run_dir

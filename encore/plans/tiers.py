@@ -172,7 +172,7 @@ class LevelHistoryTable:
                         millis_to_timestamp("_to_ms").alias("valid_to"), "is_current")
 
 
-def level_history_by_day(spark: SparkSession, log: DataFrame, n_merges: int = 3) -> DataFrame:
+def level_history_by_day(spark: SparkSession, log: DataFrame, n_merges: int = 2) -> DataFrame:
     """Merge the log into a tier-history table in ordered groups of landed days."""
     rows = log.where(F.col("user_id").isNotNull()).distinct()
     days = rows.select(F.to_date("landed_at").alias("landed_day")).distinct()
