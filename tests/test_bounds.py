@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from encore.functions.timefns import event_date
 from encore.plans import listening_graph, loads, staging
 from encore.plans.activity import distinct_plays, listener_sessions
 from encore.sources.tables import listen_log
@@ -15,7 +16,7 @@ from encore.sources.tables import listen_log
 def test_listener_estimates_within_bounds(spark, data_dir):
     d = os.path.join(data_dir, "sf0.01")
     plays = distinct_plays(listen_log(spark, d))
-    exact_day = {(r[0], r[1]): r[2] for r in plays.groupBy(F.to_date(F.timestamp_millis("ts")).alias("d"), "level")
+    exact_day = {(r[0], r[1]): r[2] for r in plays.groupBy(event_date("ts").alias("d"), "level")
                  .agg(F.countDistinct("user_id")).collect()}
     got = listening_graph.approx_daily_listeners(spark, d).collect()
     assert len(got) == len(exact_day)
