@@ -180,3 +180,15 @@ def first_load_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
     run.stage_songs(song_files(spark, source_dir))
     wh.transform()
     return wh.counts()
+
+
+def stage_from_folders(spark: SparkSession, warehouse: Warehouse, log_path: str, jsonpaths_file: str,
+                       song_path: str, strict: bool = False) -> StagingRun:
+    """Stage every log file under ``log_path`` (through the JSONPaths file), then every
+    song file under ``song_path``; folders may nest to any depth."""
+    from encore.sources.json_files import json_lines_from_files, path_map_from_file, song_files_from_folder
+    ensure_checkpoint_dir(spark)
+    run = StagingRun(warehouse)
+    run.stage_events(json_lines_from_files(spark, log_path), path_map_from_file(spark, jsonpaths_file), strict)
+    run.stage_songs(song_files_from_folder(spark, song_path), strict)
+    return run
