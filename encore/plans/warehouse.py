@@ -60,17 +60,20 @@ class Warehouse:
             if spec.sort_by:
                 layout += f" SORTED BY (`{spec.sort_by}`)"
             layout += f" INTO {self.buckets} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet{layout}")
+        location = f"{self.generation}/{spec.name}"
+        self.spark.sql(f"CREATE TABLE {self.qualified(spec.name)} ({cols}) USING parquet{layout} "
+                       f"LOCATION '{location}'")
 
     def reset(self) -> "Warehouse":
-        """Drop the seven tables and create them empty.
+        """Drop the seven tables from the catalog and create them empty.
 
-        Each reset starts a new generation folder, so stale files from an earlier
-        session can never collide with the new tables and nothing has to be deleted.
+        Tables are external, each in its own folder inside a new generation folder, so
+        dropping them deletes no files, stale files of an earlier generation can never
+        collide with the new tables, and nothing has to be deleted.
         """
         for name in TABLE_ORDER:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}`")
         self.generation = f"{self.root}/gen-{uuid.uuid4().hex[:8]}"
         self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.generation}'")
         for name in TABLE_ORDER:
