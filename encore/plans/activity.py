@@ -357,6 +357,52 @@ def sessionize_by_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessionize(rows)
 
 
+SESSION_GAP_VS_APP_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM listen_log WHERE user_id IS NOT NULL),
+g AS (SELECT user_id, session_id, ts,
+             CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS st
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+q AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS seq FROM g),
+p AS (SELECT user_id, session_id, seq, count(*) AS n FROM q GROUP BY ALL),
+gs AS (SELECT user_id, seq, count(*) AS n_app FROM p GROUP BY ALL)
+SELECT p.user_id, p.session_id, sum(p.n) AS n_events, count(*) AS n_gap_sessions,
+       max(gs.n_app) AS max_app_sessions_per_gap,
+       CASE WHEN count(*) > 1 AND max(gs.n_app) > 1 THEN 'split_and_merged'
+            WHEN count(*) > 1 THEN 'split' WHEN max(gs.n_app) > 1 THEN 'merged' ELSE 'same' END AS verdict
+FROM p JOIN gs USING (user_id, seq) GROUP BY p.user_id, p.session_id
+"""
+
+
+def session_gap_vs_app_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare each listener's app sessions with sessions rebuilt from 30-minute gaps."""
+    return compare_app_sessions(_log(spark, source_dir))
+
+
+def compare_app_sessions(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """App sessions against gap sessions: one row per (user_id, session_id) over
+    distinct rows with a listener.
+
+    ``n_gap_sessions`` gap sessions hold its rows (more than one: the app kept a
+    session open across a pause longer than ``gap_ms``, "split");
+    ``max_app_sessions_per_gap`` is the most app sessions sharing one of those gap
+    sessions (more than one: the app started a new session without a pause,
+    "merged"). The per-row scan is the skew-safe gap marker; everything after it
+    works on (user, session, gap session) triples, which are few per listener.
+    """
+    rows = log.where(F.col("user_id").isNotNull()).distinct()
+    marked = gap_session_starts(rows.select("user_id", "session_id", "ts"), "user_id", "ts", gap_ms)
+    pairs = marked.groupBy("user_id", "session_id", "session_seq").agg(F.count(F.lit(1)).alias("_n"))
+    per_gap = pairs.groupBy("user_id", "session_seq").agg(F.count(F.lit(1)).alias("_n_app"))
+    out = (pairs.join(per_gap, ["user_id", "session_seq"])
+           .groupBy("user_id", "session_id")
+           .agg(F.sum("_n").alias("n_events"), F.count(F.lit(1)).alias("n_gap_sessions"),
+                F.max("_n_app").alias("max_app_sessions_per_gap")))
+    split, merged = F.col("n_gap_sessions") > 1, F.col("max_app_sessions_per_gap") > 1
+    verdict = (F.when(split & merged, "split_and_merged").when(split, "split")
+               .when(merged, "merged").otherwise("same"))
+    return out.withColumn("verdict", verdict)
+
+
 # --------------------------------------------------------------------------- tiers
 USER_LEVEL_HISTORY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM listen_log WHERE user_id IS NOT NULL),

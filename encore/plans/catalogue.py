@@ -33,6 +33,41 @@ def unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min("_lo").alias("first_ts"), F.max("_hi").alias("last_ts"))
 
 
+CATALOGUE_NEAR_MATCHES_SQL = """
+WITH p AS (SELECT * FROM listen_log WHERE page = 'NextSong'),
+u AS (SELECT song, artist, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners FROM p
+      WHERE NOT EXISTS (SELECT 1 FROM song_catalogue c WHERE c.title = p.song AND c.artist_name = p.artist)
+      GROUP BY song, artist),
+c AS (SELECT DISTINCT song_id, title, artist_name FROM song_catalogue)
+SELECT u.song, u.artist, u.n_plays, u.n_listeners, c.song_id, c.title, c.artist_name
+FROM u JOIN c
+  ON lower(trim(regexp_replace(u.song, ' +', ' ', 'g'))) = lower(trim(regexp_replace(c.title, ' +', ' ', 'g')))
+ AND lower(trim(regexp_replace(u.artist, ' +', ' ', 'g'))) = lower(trim(regexp_replace(c.artist_name, ' +', ' ', 'g')))
+"""
+
+
+def loose_text(c) -> F.Column:
+    """Text with letter case, outer spaces and runs of inner spaces ignored."""
+    return F.lower(F.trim(F.regexp_replace(c, " +", " ")))
+
+
+def catalogue_near_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue songs that unmatched plays would match if case and spacing were ignored.
+
+    Sizes what exact matching loses: each unmatched (song, artist) pair, with its
+    plays and listeners, next to every catalogue (song_id, title, artist_name) whose
+    loosened title and artist equal the pair's. Plays are aggregated to one row per
+    pair before the join, so the join is pairs against catalogue rows and a popular
+    song costs nothing extra.
+    """
+    pairs = unmatched_plays(spark, source_dir).select("song", "artist", "n_plays", "n_listeners")
+    cat = song_catalogue(spark, source_dir, ["song_id", "title", "artist_name"]).distinct()
+    left = pairs.withColumn("_t", loose_text("song")).withColumn("_a", loose_text("artist"))
+    right = cat.withColumn("_t", loose_text("title")).withColumn("_a", loose_text("artist_name"))
+    return left.join(right, ["_t", "_a"]).select("song", "artist", "n_plays", "n_listeners",
+                                                 "song_id", "title", "artist_name")
+
+
 AMBIGUOUS_CATALOGUE_MATCHES_SQL = """
 WITH a AS (SELECT title, artist_name, count(DISTINCT song_id) AS n_song_ids, list_sort(list_distinct(list(song_id))) AS song_ids
            FROM song_catalogue GROUP BY 1, 2 HAVING count(DISTINCT song_id) >= 2),

@@ -175,3 +175,31 @@ def test_weekly_estimates_from_daily_sketches_are_close(spark, small):
         g = got[(r["w"], r["level"])]
         assert g["n_plays"] == r["p"]
         assert abs(g["est_listeners"] - r["n"]) <= 0.05 * r["n"]
+
+
+def test_app_sessions_compared_with_gap_sessions(spark):
+    from encore.plans.activity import compare_app_sessions
+    from tests.builders import events
+    minute = 60_000
+    log = events(spark, [
+        # listener 1: app session 10 spans a 40-minute pause (split); its second part
+        # runs straight into app session 11 (merged); the repeated row counts once
+        {"user_id": 1, "session_id": 10, "ts": 0},
+        {"user_id": 1, "session_id": 10, "ts": 5 * minute},
+        {"user_id": 1, "session_id": 10, "ts": 5 * minute},
+        {"user_id": 1, "session_id": 10, "ts": 45 * minute},
+        {"user_id": 1, "session_id": 11, "ts": 50 * minute},
+        # listener 2: one app session, one gap session; exactly 30 minutes does not split
+        {"user_id": 2, "session_id": 20, "ts": 0},
+        {"user_id": 2, "session_id": 20, "ts": 30 * minute},
+        # a row without a listener is left out
+        {"user_id": None, "session_id": 30, "ts": 0},
+    ])
+    got = {(r["user_id"], r["session_id"]): (r["n_events"], r["n_gap_sessions"],
+                                             r["max_app_sessions_per_gap"], r["verdict"])
+           for r in compare_app_sessions(log).collect()}
+    assert got == {
+        (1, 10): (3, 2, 2, "split_and_merged"),
+        (1, 11): (1, 1, 2, "merged"),
+        (2, 20): (2, 1, 1, "same"),
+    }
