@@ -11,7 +11,7 @@ from encore.operators.graph import bipartite_components, pagerank
 from encore.operators.guards import not_in
 from encore.operators.quantiles import exact_percentiles
 from encore.operators.sessions import change_points, gap_session_starts
-from encore.plans.models import similar_pairs, top_similar
+from encore.plans.models import similar_users
 
 
 def test_not_in_matches_sql(spark):
@@ -145,7 +145,7 @@ def test_similar_listeners_recall_and_exact_values(spark):
         users[u] = s
     rows = [(u, f"S{x:03d}") for u, s in users.items() for x in s]
     df = spark.createDataFrame(rows, "user_id INT, song_id STRING")
-    got = top_similar(similar_pairs(df)).collect()
+    got = similar_users(df).collect()
     jac = {}
     for u in users:
         for v in users:
@@ -162,6 +162,43 @@ def test_similar_listeners_recall_and_exact_values(spark):
     assert len(true_top & returned) >= 0.9 * len(true_top)
 
 
+
+def _brute_top(users, k=5, min_similarity=0.2):
+    out = {}
+    for u in users:
+        cands = []
+        for v in users:
+            if u != v:
+                j = len(users[u] & users[v]) / len(users[u] | users[v])
+                if j >= min_similarity:
+                    cands.append((-j, v))
+        out[u] = [(v, -nj) for nj, v in sorted(cands)[:k]]
+    return out
+
+
+def test_similar_listeners_with_crowded_buckets(spark):
+    # 30 listeners played only the hit song S000, 30 played it plus one other song;
+    # with at most 3 sets per bucket every band bucket holding the hit is crowded.
+    rnd = random.Random(5)
+    users = {u: {0} for u in range(30)}
+    users.update({u: {0, 100 + u} for u in range(30, 60)})
+    for u in range(60, 100):
+        users[u] = set(rnd.sample(range(1, 40), rnd.randrange(2, 9)))
+    rows = [(u, f"S{x:03d}") for u, s in users.items() for x in s]
+    df = spark.createDataFrame(rows, "user_id INT, song_id STRING")
+    got = {}
+    for r in similar_users(df, max_bucket=3).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["other_user_id"], r["similarity"]))
+    want = _brute_top(users)
+    for u in range(30):  # identical sets are grouped, so their lists are exact
+        assert [(v, s) for _, v, s in sorted(got[u])] == want[u]
+    true_top = {(u, v) for u, lst in want.items() for v, _ in lst}
+    returned = {(u, v) for u, lst in got.items() for _, v, _ in lst}
+    assert len(true_top & returned) >= 0.9 * len(true_top)
+    for u, lst in got.items():
+        for _, v, sim in lst:
+            assert abs(sim - len(users[u] & users[v]) / len(users[u] | users[v])) < 1e-12
+
 def test_weekly_estimates_from_daily_sketches_are_close(spark, small):
     from encore.functions.timefns import event_date, week_start
     from encore.plans.listening_graph import weekly_listener_estimates
