@@ -240,3 +240,14 @@ def test_app_sessions_compared_with_gap_sessions(spark):
         (1, 11): (1, 1, 2, "merged"),
         (2, 20): (2, 1, 1, "same"),
     }
+
+
+def test_row_numbers_follow_a_descending_order_across_partitions(spark):
+    from encore.operators.ordering import row_numbers
+    rnd = random.Random(11)
+    rows = [(f"S{i:04d}", rnd.choice([1, 1, 2, 3, 50, 1000])) for i in range(500)]
+    df = spark.createDataFrame(rows, "song_id STRING, plays BIGINT")
+    got = [(r["song_id"], r["rank"]) for r in
+           row_numbers(df, [F.desc("plays"), F.asc("song_id")], "rank").collect()]
+    want = [(s, i + 1) for i, (s, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
+    assert sorted(got, key=lambda r: r[1]) == want
