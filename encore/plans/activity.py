@@ -16,6 +16,7 @@ from encore.functions.text import file_day, platform, states
 from encore.functions.timefns import event_date, event_time, millis_to_timestamp, week_start
 from encore.operators.quantiles import exact_percentiles
 from encore.operators.sessions import change_points, gap_session_starts
+from encore.operators.star import play_events
 from encore.schemas import LOG_COLUMNS
 from encore.sources.tables import listen_log
 
@@ -403,6 +404,57 @@ def compare_app_sessions(log: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     return out.withColumn("verdict", verdict)
 
 
+SONG_SKIP_RATES_SQL = """
+WITH p AS (SELECT DISTINCT user_id, session_id, ts, item_session, song, artist, length
+           FROM listen_log WHERE page = 'NextSong' AND user_id IS NOT NULL),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY user_id, session_id
+                               ORDER BY ts, item_session, song NULLS FIRST, artist NULLS FIRST, length NULLS FIRST) AS next_ts
+      FROM p)
+SELECT song, artist, count(*) AS n_plays, count(next_ts) AS n_followed,
+       count(*) FILTER (WHERE next_ts - ts < 500 * length) AS n_skipped,
+       CAST(count(*) FILTER (WHERE next_ts - ts < 500 * length) AS DOUBLE) / nullif(count(next_ts), 0) AS skip_rate
+FROM n GROUP BY song, artist
+"""
+
+
+def next_play_times(plays: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Adds ``next_ts``: the time of the next play of the same (user_id, session_id).
+
+    Plays are ordered by ts, item_session, song, artist and length. The ordered scan
+    runs per (user, session, hour bucket); the last play of a bucket takes the first
+    time of the session's next non-empty bucket from a table with one row per
+    bucket, so a session holding a large share of the log is never one task.
+    """
+    key = ["user_id", "session_id"]
+    order = ["ts", "item_session", "song", "artist", "length"]
+    b = plays.withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("long"))
+    within = Window.partitionBy(*key, "_b").orderBy(*order)
+    b = b.withColumn("_next", F.lead("ts").over(within))
+    firsts = b.groupBy(*key, "_b").agg(F.min("ts").alias("_first"))
+    firsts = firsts.withColumn("_succ", F.lead("_first").over(Window.partitionBy(*key).orderBy("_b")))
+    return (b.join(firsts.select(*key, "_b", "_succ"), [*key, "_b"])
+            .withColumn("next_ts", F.coalesce("_next", "_succ")).drop("_b", "_next", "_succ"))
+
+
+def song_skip_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each song is skipped: the listener's next play in the same session
+    starts before half of the song's length has passed.
+
+    Plays are distinct (user_id, session_id, ts, item_session, song, artist, length)
+    rows with a listener. ``n_followed`` counts plays with a next play in their
+    session; ``skip_rate`` = n_skipped / n_followed (null when nothing followed).
+    """
+    plays = (play_events(_log(spark, source_dir)).where(F.col("user_id").isNotNull())
+             .select("user_id", "session_id", "ts", "item_session", "song", "artist", "length").distinct())
+    nxt = next_play_times(plays)
+    skipped = F.col("next_ts") - F.col("ts") < F.lit(500) * F.col("length")
+    return (nxt.groupBy("song", "artist")
+            .agg(F.count(F.lit(1)).alias("n_plays"), F.count("next_ts").alias("n_followed"),
+                 F.count_if(skipped).alias("n_skipped"))
+            .withColumn("skip_rate", F.when(F.col("n_followed") > 0,
+                                            F.col("n_skipped").cast("double") / F.col("n_followed"))))
+
+
 # --------------------------------------------------------------------------- tiers
 USER_LEVEL_HISTORY_SQL = """
 WITH r AS (SELECT DISTINCT * FROM listen_log WHERE user_id IS NOT NULL),

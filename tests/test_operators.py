@@ -251,3 +251,20 @@ def test_row_numbers_follow_a_descending_order_across_partitions(spark):
            row_numbers(df, [F.desc("plays"), F.asc("song_id")], "rank").collect()]
     want = [(s, i + 1) for i, (s, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))]
     assert sorted(got, key=lambda r: r[1]) == want
+
+
+def test_next_play_crosses_hour_buckets_and_skips_count(spark):
+    from encore.plans.activity import next_play_times
+    from tests.builders import events
+    minute = 60_000
+    plays = events(spark, [
+        # one session: a play near the end of an hour, the next in the following hour
+        # (skipped: 30 s of a 200 s song), then one two hours later in the same session
+        {"user_id": 1, "session_id": 5, "ts": 59 * minute, "item_session": 1, "song": "A"},
+        {"user_id": 1, "session_id": 5, "ts": 59 * minute + 30_000, "item_session": 2, "song": "B"},
+        {"user_id": 1, "session_id": 5, "ts": 180 * minute, "item_session": 3, "song": "C"},
+        # another session of the same listener does not continue session 5
+        {"user_id": 1, "session_id": 6, "ts": 61 * minute, "item_session": 1, "song": "D"},
+    ]).select("user_id", "session_id", "ts", "item_session", "song", "artist", "length")
+    got = {r["song"]: r["next_ts"] for r in next_play_times(plays).collect()}
+    assert got == {"A": 59 * minute + 30_000, "B": 180 * minute, "C": None, "D": None}
