@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.functions.timefns import instant_to_ntz, ntz_to_instant
+from encore.functions.timefns import event_time, instant_to_ntz, ntz_to_instant
 from encore.operators.star import SONGPLAY_COLUMNS, songplay_candidates
-from encore.plans.activity import sessionize
+from encore.operators.sessions import gap_session_starts
 from encore.schemas import LOG_COLUMNS, STAGING_EVENT_COLUMNS, STAGING_EVENT_FIELDS
+from encore.session import ensure_checkpoint_dir
 from encore.sources.json_lines import parse_log_lines
 
 LOG_SCHEMA = T.StructType(
@@ -127,34 +128,77 @@ def too_late_rows(spark: SparkSession, out_root: str) -> int:
 
 
 # --------------------------------------------------------------------------- sessions
-def gap_sessions(spark: SparkSession, landing: str, out_root: str, files_per_batch: int | None = 1) -> None:
+DAY_MS = 86_400_000
+SESSIONS_DDL = ("user_id INT, session_seq INT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
+                "n_events BIGINT, n_plays BIGINT, first_ts BIGINT, last_ts BIGINT")
+
+
+def _session_rows(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """Sessions of ``rows`` numbered from 1 per listener, with their first and last ts."""
+    marked = gap_session_starts(rows.select("user_id", "ts", "page"), "user_id", "ts", gap_ms)
+    return marked.groupBy("user_id", "session_seq").agg(
+        event_time(F.min("ts")).alias("session_start"), event_time(F.max("ts")).alias("session_end"),
+        F.count(F.lit(1)).alias("n_events"), F.count_if(F.col("page") == "NextSong").alias("n_plays"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def gap_sessions(spark: SparkSession, landing: str, out_root: str, files_per_batch: int | None = 1,
+                 gap_ms: int = 1_800_000) -> None:
     """Listener sessions (30-minute gap) kept current as rows land, late rows included.
 
-    Each batch appends its distinct rows to an event store, then rebuilds the sessions
-    of the listeners it touched from their stored rows, so a late row reopens, merges
-    or renumbers sessions. The store lives in files, not in executor memory.
+    Each batch appends its distinct rows to an event store partitioned by event day.
+    For every listener it touches, the sessions that end more than ``gap_ms`` before
+    the listener's earliest fresh row cannot change: they are kept with their
+    numbers. Only the stored rows from the first session that can change onwards are
+    sessionized again, numbered after the kept sessions, so a late row reopens,
+    merges or renumbers sessions while the work follows the fresh rows, not the
+    listener's whole history; the day partitions older than any rebuilt span are
+    never read. The store lives in files, not in executor memory.
     """
+    ensure_checkpoint_dir(spark)
     rows = read_landing(spark, landing, files_per_batch=files_per_batch)
 
     def process(df: DataFrame, batch_id: int) -> None:
-        fresh = df.where(F.col("user_id").isNotNull()).distinct()
-        fresh.write.mode("overwrite").parquet(_batch_dir(out_root, "events", batch_id))
-        stored = (read_batches(spark, out_root, "events", "x INT").where(F.col("batch") <= batch_id)
-                  .drop("batch").distinct())
-        touched = fresh.select("user_id").distinct()
-        sessions = sessionize(stored.join(touched, "user_id", "left_semi"))
-        sessions.write.mode("overwrite").parquet(_batch_dir(out_root, "sessions", batch_id))
+        fresh = (df.where(F.col("user_id").isNotNull()).distinct()
+                 .withColumn("_day", F.floor(F.col("ts") / F.lit(DAY_MS)).cast("long")))
+        fresh.write.mode("overwrite").partitionBy("_day").parquet(_batch_dir(out_root, "events", batch_id))
+        earliest = fresh.groupBy("user_id").agg(F.min("ts").alias("_lo"))
+        prior = (read_batches(spark, out_root, "sessions", SESSIONS_DDL).where(F.col("batch") < batch_id)
+                 .join(earliest, "user_id", "left_semi"))
+        prior = _latest_per_user(prior)
+        # First ts each touched listener's rebuild starts from: the start of its first
+        # session ending within gap_ms of the earliest fresh row, else that row.
+        touching = prior.join(earliest, "user_id").where(F.col("last_ts") >= F.col("_lo") - F.lit(gap_ms))
+        reach = (earliest.join(touching.groupBy("user_id").agg(F.min("first_ts").alias("_s")), "user_id", "left")
+                 .select("user_id", F.least("_lo", F.coalesce("_s", "_lo")).alias("_from")))
+        reach = reach.checkpoint()
+        first_day = reach.agg(F.min("_from")).first()[0]
+        if first_day is None:
+            return  # no listener rows in this batch: no session changes
+        kept = prior.join(reach, "user_id").where(F.col("first_ts") < F.col("_from")).drop("_from", "batch")
+        offsets = kept.groupBy("user_id").agg(F.max("session_seq").alias("_offset"))
+        stored = (read_batches(spark, out_root, "events", "x INT")
+                  .where((F.col("batch") <= batch_id) & (F.col("_day") >= F.lit(first_day // DAY_MS)))
+                  .drop("batch", "_day").distinct())
+        tail = stored.join(reach, "user_id").where(F.col("ts") >= F.col("_from")).drop("_from")
+        rebuilt = (_session_rows(tail, gap_ms).join(offsets, "user_id", "left")
+                   .withColumn("session_seq", (F.col("session_seq") + F.coalesce("_offset", F.lit(0))).cast("int"))
+                   .drop("_offset"))
+        out = kept.select(*rebuilt.columns).unionByName(rebuilt)
+        out.write.mode("overwrite").parquet(_batch_dir(out_root, "sessions", batch_id))
 
     _run(rows.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
 
 
+def _latest_per_user(sessions: DataFrame) -> DataFrame:
+    latest = sessions.groupBy("user_id").agg(F.max("batch").alias("batch"))
+    return sessions.join(latest, ["user_id", "batch"])
+
+
 def current_sessions(spark: SparkSession, out_root: str) -> DataFrame:
-    """Each listener's sessions from the latest batch that rebuilt them."""
-    s = read_batches(spark, out_root, "sessions",
-                     "user_id INT, session_seq INT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, "
-                     "n_events BIGINT, n_plays BIGINT")
-    latest = s.groupBy("user_id").agg(F.max("batch").alias("batch"))
-    return s.join(latest, ["user_id", "batch"]).drop("batch")
+    """Each listener's sessions from the latest batch that wrote them."""
+    s = read_batches(spark, out_root, "sessions", SESSIONS_DDL)
+    return _latest_per_user(s).drop("batch", "first_ts", "last_ts")
 
 
 # --------------------------------------------------------------------------- songplays

@@ -138,3 +138,42 @@ def test_level_history_merges_equal_one_pass(spark):
     late.merge(second)
     late.merge(first, rows_so_far=rows)   # older rows: listeners rebuilt from all rows so far
     assert sorted(tuple(r) for r in late.table().collect()) == want
+
+
+def test_stream_sessions_rebuild_only_the_tail_yet_match_batch(spark):
+    root = tempfile.mkdtemp(prefix="stream-tail-")
+    landing = root + "/landing"
+    os.makedirs(landing)
+    minute = 60_000
+    day = dt.datetime(2024, 9, 1)
+    batches = [
+        # sessions at 0-10 and 50-60 minutes; listener 2 on another day
+        [dict(user_id=1, ts=T0), dict(user_id=1, ts=T0 + 10 * minute),
+         dict(user_id=1, ts=T0 + 50 * minute), dict(user_id=1, ts=T0 + 60 * minute),
+         dict(user_id=2, ts=T0 + 3 * 86_400_000)],
+        # a late row at 30 minutes bridges both sessions into one
+        [dict(user_id=1, ts=T0 + 30 * minute, src_file="late-1.json")],
+        # a much later row opens a session; a row a day earlier inserts a first
+        # session and renumbers the rest; an exact repeat counts once
+        [dict(user_id=1, ts=T0 + 500 * minute), dict(user_id=1, ts=T0 - 86_400_000, src_file="late-2.json"),
+         dict(user_id=1, ts=T0 + 5 * minute), dict(user_id=1, ts=T0 + 5 * minute)],
+        [],
+    ]
+    frames = []
+    for i, rows in enumerate(batches):
+        if rows:
+            df = events(spark, rows, landed_at=day + dt.timedelta(days=i))
+            frames.append(df)
+            _land(spark, df, landing, f"b{i}")
+        else:  # a batch with no listener rows
+            df = events(spark, [dict(user_id=None, ts=T0)], landed_at=day + dt.timedelta(days=i))
+            frames.append(df)
+            _land(spark, df, landing, f"b{i}")
+        ls.gap_sessions(spark, landing, root + "/sess")
+    every = frames[0]
+    for f in frames[1:]:
+        every = every.unionByName(f)
+    got = sorted(tuple(r) for r in ls.current_sessions(spark, root + "/sess").collect())
+    want = sorted(tuple(r) for r in sessionize(every.where("user_id IS NOT NULL").distinct()).collect())
+    assert got == want
+    assert [(r[1], r[4]) for r in got if r[0] == 1] == [(1, 1), (2, 6), (3, 1)]
