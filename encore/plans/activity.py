@@ -629,6 +629,38 @@ def weekly_top_artists(spark: SparkSession, source_dir: str) -> DataFrame:
     return top.select("week_start", F.col("rank").cast("int"), "artist", "n_plays")
 
 
+WEEKLY_DISCOVERY_SHARE_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong' AND user_id IS NOT NULL),
+f AS (SELECT user_id, song, artist, min(ts) AS ts FROM p GROUP BY ALL),
+w AS (SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, count(*) AS n_plays,
+             count(DISTINCT user_id) AS n_listeners FROM p GROUP BY 1),
+d AS (SELECT CAST(date_trunc('week', {_DAY}) AS DATE) AS week_start, count(*) AS n_discoveries FROM f GROUP BY 1)
+SELECT w.week_start, w.n_plays, w.n_listeners, coalesce(d.n_discoveries, 0) AS n_discoveries,
+       CAST(coalesce(d.n_discoveries, 0) AS DOUBLE) / w.n_plays AS discovery_share
+FROM w LEFT JOIN d USING (week_start)
+"""
+
+
+def weekly_discovery_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Monday-started week: plays, listeners, and discoveries, the plays that are a
+    listener's first play of a (song, artist) pair, with their share of the week's plays.
+
+    Plays are distinct log rows with a listener. A listener's first play of a pair is
+    a minimum per (user, song, artist), which Spark combines map-side, so a song or a
+    listener with a large share of the log never gathers in one task.
+    """
+    plays = distinct_plays(_log(spark, source_dir)).where(F.col("user_id").isNotNull())
+    weekly = plays.groupBy(week_start(event_date("ts")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_plays"), F.countDistinct("user_id").alias("n_listeners"))
+    firsts = plays.groupBy("user_id", "song", "artist").agg(F.min("ts").alias("ts"))
+    found = firsts.groupBy(week_start(event_date("ts")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_discoveries"))
+    n_disc = F.coalesce("n_discoveries", F.lit(0)).cast("long")
+    return (weekly.join(found, "week_start", "left")
+            .select("week_start", "n_plays", "n_listeners", n_disc.alias("n_discoveries"),
+                    (n_disc.cast("double") / F.col("n_plays")).alias("discovery_share")))
+
+
 TOP_SONGS_BY_LEVEL_SQL = """
 WITH p AS (SELECT DISTINCT * FROM listen_log WHERE page = 'NextSong'),
 c AS (SELECT level, song, artist, count(*) AS n_plays, count(DISTINCT user_id) AS n_listeners FROM p GROUP BY 1, 2, 3),
