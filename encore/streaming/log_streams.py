@@ -172,15 +172,15 @@ def gap_sessions(spark: SparkSession, landing: str, out_root: str, files_per_bat
         reach = (earliest.join(touching.groupBy("user_id").agg(F.min("first_ts").alias("_s")), "user_id", "left")
                  .select("user_id", F.least("_lo", F.coalesce("_s", "_lo")).alias("_from")))
         reach = reach.checkpoint()
-        first_day = reach.agg(F.min("_from")).first()[0]
-        if first_day is None:
+        oldest = reach.agg(F.min("_from")).first()[0]
+        if oldest is None:
             return  # no listener rows in this batch: no session changes
         kept = prior.join(reach, "user_id").where(F.col("first_ts") < F.col("_from")).drop("_from", "batch")
         offsets = kept.groupBy("user_id").agg(F.max("session_seq").alias("_offset"))
         stored = (read_batches(spark, out_root, "events", "x INT")
-                  .where((F.col("batch") <= batch_id) & (F.col("_day") >= F.lit(first_day // DAY_MS)))
-                  .drop("batch", "_day").distinct())
-        tail = stored.join(reach, "user_id").where(F.col("ts") >= F.col("_from")).drop("_from")
+                  .where((F.col("batch") <= batch_id) & (F.col("_day") >= F.lit(oldest // DAY_MS)))
+                  .drop("batch", "_day"))
+        tail = stored.join(reach, "user_id").where(F.col("ts") >= F.col("_from")).drop("_from").distinct()
         rebuilt = (_session_rows(tail, gap_ms).join(offsets, "user_id", "left")
                    .withColumn("session_seq", (F.col("session_seq") + F.coalesce("_offset", F.lit(0))).cast("int"))
                    .drop("_offset"))
