@@ -74,6 +74,33 @@ def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"))
 
 
+DAILY_NEW_LISTENERS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, {_DAY} AS day FROM listen_log WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS day FROM a GROUP BY user_id),
+d AS (SELECT day, count(*) AS n_active FROM a GROUP BY day),
+n AS (SELECT day, count(*) AS n_new FROM f GROUP BY day)
+SELECT d.day, d.n_active, coalesce(n.n_new, 0) AS n_new, d.n_active - coalesce(n.n_new, 0) AS n_returning
+FROM d LEFT JOIN n USING (day)
+"""
+
+
+def daily_new_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day: active listeners, those active for the first time (new) and the rest
+    (returning), over every log row with a listener.
+
+    Works on distinct (listener, day) pairs; a listener's first day is a minimum that
+    Spark combines map-side, so no listener's history gathers in one task.
+    """
+    active = (_log(spark, source_dir).where(F.col("user_id").isNotNull())
+              .select("user_id", event_date("ts").alias("day")).distinct())
+    per_day = active.groupBy("day").agg(F.count(F.lit(1)).alias("n_active"))
+    firsts = active.groupBy("user_id").agg(F.min("day").alias("day"))
+    new = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("n_new"))
+    n_new = F.coalesce("n_new", F.lit(0)).cast("long")
+    return (per_day.join(new, "day", "left")
+            .select("day", "n_active", n_new.alias("n_new"), (F.col("n_active") - n_new).alias("n_returning")))
+
+
 DAILY_ERROR_RATE_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM listen_log)
 SELECT {_DAY} AS day, count(*) AS n_events, count(*) FILTER (WHERE status = 404) AS n_errors,
