@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import file_day, platform, states
 from encore.functions.timefns import event_date, event_time, millis_to_timestamp, week_start
 from encore.operators.quantiles import exact_percentiles
-from encore.operators.sessions import change_points, gap_session_starts
+from encore.operators.sessions import change_points, gap_session_starts, next_in_group
 from encore.operators.star import play_events
 from encore.schemas import LOG_COLUMNS
 from encore.sources.tables import listen_log
@@ -447,20 +447,13 @@ FROM n GROUP BY song, artist
 def next_play_times(plays: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """Adds ``next_ts``: the time of the next play of the same (user_id, session_id).
 
-    Plays are ordered by ts, item_session, song, artist and length. The ordered scan
-    runs per (user, session, hour bucket); the last play of a bucket takes the first
-    time of the session's next non-empty bucket from a table with one row per
-    bucket, so a session holding a large share of the log is never one task.
+    Plays are ordered by ts, item_session, song, artist and length, and scanned per
+    (user, session, hour bucket), so a session holding a large share of the log is
+    never one task.
     """
-    key = ["user_id", "session_id"]
-    order = ["ts", "item_session", "song", "artist", "length"]
-    b = plays.withColumn("_b", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("long"))
-    within = Window.partitionBy(*key, "_b").orderBy(*order)
-    b = b.withColumn("_next", F.lead("ts").over(within))
-    firsts = b.groupBy(*key, "_b").agg(F.min("ts").alias("_first"))
-    firsts = firsts.withColumn("_succ", F.lead("_first").over(Window.partitionBy(*key).orderBy("_b")))
-    return (b.join(firsts.select(*key, "_b", "_succ"), [*key, "_b"])
-            .withColumn("next_ts", F.coalesce("_next", "_succ")).drop("_b", "_next", "_succ"))
+    bucket = F.floor(F.col("ts") / F.lit(bucket_ms)).cast("long")
+    return next_in_group(plays, ["user_id", "session_id"], ["ts", "item_session", "song", "artist", "length"],
+                         "ts", bucket, "next_ts")
 
 
 def song_skip_rates(spark: SparkSession, source_dir: str) -> DataFrame:

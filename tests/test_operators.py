@@ -268,3 +268,29 @@ def test_next_play_crosses_hour_buckets_and_skips_count(spark):
     ]).select("user_id", "session_id", "ts", "item_session", "song", "artist", "length")
     got = {r["song"]: r["next_ts"] for r in next_play_times(plays).collect()}
     assert got == {"A": 59 * minute + 30_000, "B": 180 * minute, "C": None, "D": None}
+
+
+def test_transitions_match_brute_force_across_hours(spark):
+    import datetime as dt
+    from collections import Counter
+    from encore.plans.listening_graph import transitions
+    rnd = random.Random(9)
+    start = dt.datetime(2024, 9, 1)
+    rows = []
+    for session in range(6):  # one long session spans many hours
+        n = 400 if session == 0 else rnd.randrange(1, 30)
+        t = start
+        for _ in range(n):
+            t += dt.timedelta(seconds=rnd.choice([0, 1, 200, 1800, 3599, 3600, 7200]))
+            rows.append((1 + session % 2, session, t, f"S{rnd.randrange(12):02d}"))
+    df = spark.createDataFrame(rows, "user_id INT, session_id INT, start_time TIMESTAMP_NTZ, song_id STRING")
+    got = {(r["src"], r["dst"]): r["weight"] for r in transitions(df).collect()}
+    want = Counter()
+    by_session = {}
+    for u, s, t, song in rows:
+        by_session.setdefault((u, s), []).append((t, song))
+    for seq in by_session.values():
+        seq.sort()
+        for (_, a), (_, b) in zip(seq, seq[1:]):
+            want[(a, b)] += 1
+    assert got == {k: float(v) for k, v in want.items()}
