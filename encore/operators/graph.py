@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.session import ensure_checkpoint_dir
+from encore.session import ensure_checkpoint_dir, new_run_dir
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
@@ -67,24 +67,58 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.select("id", "rank")
 
 
-def bipartite_components(membership: DataFrame, max_iter: int = 100, checkpoint_every: int = 5) -> DataFrame:
-    """Connected components of items linked through shared groups.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph: (node, component), named by the least node.
 
-    ``membership``: (group, item) rows. Two items are linked when they share a group.
-    Labels (the least item id reached) alternate between groups and items, so no
-    item pair is ever materialised and a group holding very many items is handled by
-    ordinary partial aggregation. Returns (item, component).
+    ``edges``: (src, dst); only nodes with an edge to another node are returned. In each
+    round every node points to its neighbour of lowest priority (a hash that changes every
+    round), pointers are followed one step further, and the edges are redrawn between the
+    nodes pointed at. Long chains and large stars alike shrink by a constant factor a round,
+    and the loop runs until no edge is left.
     """
-    ensure_checkpoint_dir(membership.sparkSession)
-    m = membership.select("group", "item").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = m.select("item").distinct().withColumn("label", F.col("item"))
-    for it in range(1, max_iter + 1):
-        group_label = m.join(labels, "item").groupBy("group").agg(F.min("label").alias("glabel"))
-        new = (m.join(group_label, "group").groupBy("item").agg(F.min("glabel").alias("label")))
-        new = new.checkpoint() if it % checkpoint_every == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "item")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels.select("item", F.col("label").alias("component"))
+    ends = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
+    ends = _stored(ends.unionByName(ends.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    moves: list[DataFrame] = []
+    while not ends.isEmpty():
+        salt = F.lit(len(moves))
+        lowest = ends.groupBy("src").agg(F.min(F.struct(F.xxhash64("dst", salt).alias("rank"), "dst")).alias("low"))
+        points = _stored(lowest.select(
+            F.col("src").alias("node"),
+            F.when(F.col("low.rank") < F.xxhash64("src", salt), F.col("low.dst")).otherwise(F.col("src")).alias("to")))
+        further = points.select(F.col("node").alias("to"), F.col("to").alias("_further"))
+        points = _stored(points.join(further, "to").select("node", F.col("_further").alias("to")))
+        moves.append(points)
+        ends = _stored(
+            ends.join(points.select(F.col("node").alias("src"), F.col("to").alias("_src")), "src")
+            .join(points.select(F.col("node").alias("dst"), F.col("to").alias("_dst")), "dst")
+            .where(F.col("_src") != F.col("_dst"))
+            .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct())
+    if not moves:
+        return ends.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = moves.pop()
+    while moves:
+        later = roots.select(F.col("node").alias("to"), F.col("to").alias("_root"))
+        roots = (moves.pop().join(later, "to", "left")
+                 .select("node", F.coalesce("_root", "to").alias("to")))
+        roots = _stored(roots)
+    least = roots.groupBy("to").agg(F.min("node").alias("component"))
+    return roots.join(least, "to").select("node", "component")
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    path = new_run_dir(frame.sparkSession, "graph")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def bipartite_components(membership: DataFrame) -> DataFrame:
+    """Connected components of items linked through shared groups: (item, component).
+
+    ``membership``: (group, item) rows. Each item is linked to the least item of every
+    group it is in, so a group costs one edge per member and no item pair is ever made.
+    """
+    m = membership.select("group", "item").distinct()
+    first = m.groupBy("group").agg(F.min("item").alias("first"))
+    linked = connected_components(m.join(first, "group").select(F.col("first").alias("src"), F.col("item").alias("dst")))
+    return (m.select("item").distinct().join(linked, F.col("item") == F.col("node"), "left")
+            .select("item", F.coalesce("component", "item").alias("component")))
