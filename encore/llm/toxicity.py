@@ -49,7 +49,7 @@ def train(rows: pd.DataFrame) -> linear.LinearModel | None:
     labels = rows["label"].to_numpy(float)
     check = np.arange(len(labels)) % 5 == 4
     model = linear.fit([f for f, c in zip(features, check) if not c], labels[~check], BUCKET_BITS,
-                       passes=2, alpha=0.3, l1=max(1.0, len(labels) / 1000), l2=0.1)
+                       passes=3, alpha=1.0, l1=4.0, l2=0.1)
     return linear.calibrate(model, linear.margins(model, [f for f, c in zip(features, check) if c]), labels[check])
 
 
