@@ -131,7 +131,19 @@ def neighbour_pairs(bands: DataFrame) -> DataFrame:
             .mapInPandas(work, "a long, b long").distinct())
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(node, codes): all shingle codes of the documents that occur in ``pairs``."""
+    @F.pandas_udf("array<long>")
+    def codes(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: text_shingles(text).astype(np.int64))
+
+    # The wanted ids grow with the corpus, so they are joined by a shuffle at every size.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_node")).distinct().hint("merge")
+    return (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
+            .select(F.col("doc_id").alias("node"), codes("text").alias("codes")))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach ``percent`` Jaccard similarity."""
     def side(name):
         return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -149,16 +161,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
               .where(estimate("r_a", "r_b", "n_a", "n_b") >= percent / 100 - ESTIMATE_SLACK).select("a", "b"))
     likely = stored(likely, "likely-pairs")
 
-    @F.pandas_udf("array<long>")
-    def codes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: text_shingles(text).astype(np.int64))
-
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("_node")).distinct()
-    full = (docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_node"), "left_semi")
-            .select(F.col("doc_id").alias("_node"), codes("text").alias("_codes")))
-    full = stored(full, "shingle-sets")
-    both = (likely.join(full.select(F.col("_node").alias("a"), F.col("_codes").alias("_x")), "a")
-            .join(full.select(F.col("_node").alias("b"), F.col("_codes").alias("_y")), "b"))
+    both = (likely.join(full.select(F.col("node").alias("a"), F.col("codes").alias("_x")), "a")
+            .join(full.select(F.col("node").alias("b"), F.col("codes").alias("_y")), "b"))
     shared = F.size(F.array_intersect("_x", "_y"))
     return (both.where(100 * shared >= percent * (F.size("_x") + F.size("_y") - shared))
             .select("a", "b").distinct())
@@ -182,8 +186,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     large = sets.where(F.col("n_shingles") >= least)
 
     bands = stored(band_rows(large), "bands")
-    pairs = neighbour_pairs(bands)
-    links = stored(confirmed(pairs, large, docs, percent), "links")
+    pairs = stored(neighbour_pairs(bands), "neighbours")
+    full = stored(full_sets(docs, pairs), "shingle-sets")
+    links = stored(confirmed(pairs, large, full, percent), "links")
+    # Every set that shares a band with a hub has a neighbour there, so its full set is at hand.
     while True:
         components = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "components")
         degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
@@ -193,7 +199,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                .join(bands.select("band", "node"), "band").join(components, "node", "left")
                .where(F.coalesce("component", F.lit(-1)) != F.col("_of"))
                .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-        more = stored(confirmed(met, large, docs, percent), "links")
+        more = stored(confirmed(met, large, full, percent), "links")
         if more.isEmpty():
             break
         links = links.unionByName(more)
