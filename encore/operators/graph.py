@@ -7,6 +7,8 @@ executor costs at most those iterations and plans stay small.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from encore.session import ensure_checkpoint_dir, new_run_dir
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-             max_iter: int = 300, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
+             checkpoint_every: int = 10) -> DataFrame:
     """Weighted PageRank; ranks sum to 1.
 
     ``nodes``: (id); ``edges``: (src, dst, weight). A node without out-edges spreads
@@ -37,9 +39,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = (nodes.join(has_out, "id", "left")
              .select("id", F.coalesce("_has_out", F.lit(False)).alias("has_out"),
                      F.lit(1.0 / n).alias("rank")).persist(StorageLevel.MEMORY_AND_DISK))
+    held = ranks
     base = (1.0 - damping) / n
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for it in range(1, max_iter + 1):
+    for it in count(1):
         # One read of the current vector per iteration: each node row yields itself
         # (carrying its flags and old rank) and one contribution per out-edge.
         spread = ranks.join(links, ranks["id"] == links["src"], "left").select(F.explode(F.array(
@@ -60,8 +63,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("change"),
                         F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling")).first()
         change, dangling = stats["change"], stats["dangling"] or 0.0
-        ranks.unpersist()
-        ranks = new.drop("_old")
+        held.unpersist()
+        held, ranks = new, new.drop("_old")
         if change is not None and change < tol:
             break
     return ranks.select("id", "rank")

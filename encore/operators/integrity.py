@@ -8,11 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct; nulls compare equal. Partial aggregation runs map-side."""
-    return df.distinct()
-
-
 def require_not_null(df: DataFrame, columns, table: str = "table") -> DataFrame:
     """Fail the job evaluating ``df`` if any of ``columns`` is null in any row.
 

@@ -10,7 +10,7 @@ Rules shared by all builders:
 
 ``existing`` is the stored target table, or None for an empty one. ``mode`` picks the
 fact guard: "incremental" skips plays already stored (by user, time and session);
-"as_written" reproduces the legacy guard, which blocks every user already present.
+"as_written" uses a guard that blocks every user already present.
 """
 
 from __future__ import annotations

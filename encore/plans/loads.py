@@ -5,7 +5,7 @@ Two load modes differ only on a filled warehouse:
 * ``incremental``: a fact row is appended unless a stored row has the same user,
   start time and session; time rows only for new start times. Reloading the same
   data changes nothing.
-* ``as_written``: the legacy guards of the first warehouse release: once a listener has any fact row, their
+* ``as_written``: guards that look at the listener only: once a listener has any fact row, their
   later plays are dropped, and every load appends all stored start times to time.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENT_COLUMNS, STAR_ORDER
-from encore.session import ensure_checkpoint_dir, new_run_dir
+from encore.session import ensure_checkpoint_dir, new_run_dir, read_if_present
 from encore.sources.json_lines import parse_log_lines, read_path_map
 from encore.sources.tables import listen_log, log_jsonpaths, log_lines, song_catalogue
 
@@ -43,7 +43,7 @@ def two_loads(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
 
 
 def reload_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two loads with the legacy guards: blocked users and repeated time rows."""
+    """Two loads with the listener-only guards: blocked users and repeated time rows."""
     return two_loads(spark, source_dir, "as_written")
 
 
@@ -79,26 +79,20 @@ class LedgeredLogLoader:
         ensure_checkpoint_dir(spark)
 
     def _read(self, part: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.option("basePath", f"{self.root}/{part}").parquet(f"{self.root}/{part}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        return read_if_present(self.spark, f"{self.root}/{part}", schema)
 
     def ledger(self) -> DataFrame:
         return self._read("ledger", "src_file STRING, landed_at TIMESTAMP_NTZ, n_staged BIGINT, "
                                     "n_rejected BIGINT, batch STRING")
 
-    def _committed(self) -> list[str]:
-        return [r["batch"] for r in self.ledger().select("batch").distinct().collect()]
-
     def staged(self) -> DataFrame:
         """Staged events of committed batches."""
         rows = self._read("staging", "event_id BIGINT, batch STRING")
-        return rows.where(F.col("batch").isin(self._committed())).drop("batch")
+        return rows.join(self.ledger().select("batch").distinct(), "batch", "left_semi").drop("batch")
 
     def quarantined(self) -> DataFrame:
         rows = self._read("quarantine", "src_file STRING, line_no INT, reason STRING, line STRING, batch STRING")
-        return rows.where(F.col("batch").isin(self._committed())).drop("batch")
+        return rows.join(self.ledger().select("batch").distinct(), "batch", "left_semi").drop("batch")
 
     def run(self, lines: DataFrame, paths, max_files: int | None = None) -> int:
         """Stage the next files; returns how many files were loaded (0 when up to date)."""
@@ -150,7 +144,8 @@ def incremental_load_new_files(spark: SparkSession, source_dir: str, steps: int
 def export_by_month(songplays: DataFrame, path: str) -> None:
     """Write the fact as Parquet folders year=/month=, replacing only the months written."""
     out = songplays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    (out.repartition("year", "month").write.mode("overwrite")
+    # Ranges of time, not months: a busy month is written by many tasks, a task by few months.
+    (out.repartitionByRange("start_time").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path))
 
 
@@ -183,7 +178,7 @@ n_songs AS (SELECT count(*) AS n FROM (SELECT DISTINCT song_id, title, artist_id
 n_artists AS (SELECT count(*) AS n FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalogue))
 """
 
-# Expected result in SQL: table counts after two loads with the legacy guards.
+# Expected result in SQL: table counts after two loads with the listener-only guards.
 RELOAD_AS_WRITTEN_SQL = f"""
 WITH {_BATCHES},
 sp2 AS (SELECT * FROM cand2 WHERE user_id NOT IN (SELECT user_id FROM sp1)),

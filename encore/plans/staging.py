@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENT_COLUMNS, STAGING_SONG_COLUMNS
-from encore.session import ensure_checkpoint_dir, new_run_dir
+from encore.session import ensure_checkpoint_dir, new_run_dir, read_if_present
 from encore.sources.json_lines import (fail_on_rejects, parse_log_lines, parse_song_files,
                                        parsed_object, read_path_map)
 from encore.sources.tables import log_jsonpaths, log_lines, song_catalogue, song_files
@@ -45,11 +45,8 @@ class StagingRun:
         self._load(parse_song_files(files), "staging_songs", STAGING_SONG_COLUMNS, strict, "song_files")
 
     def quarantine(self, label: str) -> DataFrame:
-        spark = self.warehouse.spark
-        try:
-            return spark.read.parquet(f"{self.quarantine_dir}/{label}")
-        except Exception:
-            return spark.createDataFrame([], "src_file STRING, line_no INT, reason STRING, line STRING")
+        return read_if_present(self.warehouse.spark, f"{self.quarantine_dir}/{label}",
+                               "src_file STRING, line_no INT, reason STRING, line STRING")
 
 
 def stage_log_lines(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:

@@ -166,9 +166,11 @@ def plays_with_details(songplays_df: DataFrame, songs: DataFrame, artists: DataF
 
 def top_songs_report(songplays_df: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
     """The k most played (song_id, title, artist) groups; ties by song_id, title, artist."""
-    grouped = (plays_with_details(songplays_df, songs, artists)
-               .groupBy("song_id", "title", F.col("name").alias("artist"))
-               .agg(F.count("song_id").alias("n_plays")))
+    # Count first: the joins then see a row per song, not per play.
+    counts = songplays_df.groupBy("song_id", "artist_id").agg(F.count("song_id").alias("plays"))
+    grouped = (counts.join(songs.select("song_id", "title"), "song_id")
+               .join(artists.select("artist_id", "name"), "artist_id")
+               .groupBy("song_id", "title", F.col("name").alias("artist")).agg(F.sum("plays").alias("n_plays")))
     return grouped.orderBy(F.desc("n_plays"), F.asc_nulls_first("song_id"),
                            F.asc_nulls_first("title"), F.asc_nulls_first("artist")).limit(k)
 

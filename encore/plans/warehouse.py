@@ -19,7 +19,10 @@ from encore.operators.integrity import require_not_null, with_row_id
 from encore.operators.star import (build_artists, build_songplays, build_songs, build_time,
                                    build_users)
 from encore.schemas import STAR_ORDER, STAR_SPECS, TABLE_ORDER, TableSpec
-from encore.session import new_run_dir
+from encore.session import new_run_dir, read_if_present
+
+
+_GENERATIONS = "number INT, folder STRING, buckets INT"
 
 
 def _ddl_type(dt) -> str:
@@ -71,22 +74,37 @@ class Warehouse:
         dropping them deletes no files, stale files of an earlier generation can never
         collide with the new tables, and nothing has to be deleted.
         """
-        for name in TABLE_ORDER:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}`")
-        self.generation = f"{self.root}/gen-{uuid.uuid4().hex[:8]}"
-        self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION '{self.generation}'")
-        for name in TABLE_ORDER:
-            self._create(STAR_SPECS[name])
+        number = self._generations().agg(F.max("number")).first()[0] or 0
+        self._register(f"{self.root}/gen-{uuid.uuid4().hex[:8]}")
+        (self.spark.createDataFrame([(number + 1, self.generation, self.buckets)], _GENERATIONS)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/generations"))
         return self
 
     def open(self) -> "Warehouse":
-        """Create the tables unless they are already registered in this session."""
-        if not self.spark.catalog.databaseExists(self.database) or not all(
-                self.exists(n) for n in TABLE_ORDER):
-            self.reset()
+        """Register the tables stored below ``root``; create them only if there are none.
+
+        The folder keeps a list of its generations, so a new process with an empty
+        catalog finds the tables that an earlier one filled.
+        """
+        last = self._generations().orderBy(F.desc("number")).first()
+        if last is None:
+            return self.reset()
+        self.buckets = last["buckets"]
+        self._register(last["folder"])
         return self
 
+    def _generations(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.root}/generations", _GENERATIONS)
+
+    def _register(self, generation: str) -> None:
+        """Point the catalog at a generation's folders. Tables are external: no file is touched."""
+        # Dropping a database may delete its folder, so no table lies in there.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/database'")
+        self.generation = generation
+        for name in TABLE_ORDER:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self._create(STAR_SPECS[name])
+
     def counts(self) -> DataFrame:
         """One row per table with its row count (one small aggregate per table)."""
         parts = [self.table(n).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -118,10 +136,10 @@ class Warehouse:
         self.append("staging_events", events)
         self.append("staging_songs", songs)
 
-    def build(self, name: str, mode: str = "incremental", target_empty: bool = False) -> DataFrame:
+    def build(self, name: str, mode: str = "incremental") -> DataFrame:
         """The rows one star table would append, from current staging and stored tables."""
         events, songs = self.table("staging_events"), self.table("staging_songs")
-        existing = None if target_empty else self.table(name)
+        existing = self.table(name)
         if name == "songplays":
             return build_songplays(events, songs, existing, mode)
         if name == "users":

@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.schemas import STAGING_EVENT_FIELDS, STAGING_SONG_FIELDS
 
-_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BRACKET = re.compile(r"""^\$\[\s*['"](.+)['"]\s*\]$""")
 
 
@@ -40,6 +41,19 @@ def variant_path(json_path: str) -> tuple[str, str]:
     raise ValueError(f"unsupported JSON path: {json_path}")
 
 
+def _top_level_number(key: str, depth: int = 4) -> str:
+    """Pattern whose first group is the number that an object's own ``key`` holds.
+
+    It steps over whole members from the start of the object, so the same key inside a
+    nested value (up to ``depth`` levels) or inside a string is never taken for it.
+    """
+    nested = r"[{\[](?:[^\"{}\[\]]|" + _STRING + r")*+[}\]]"
+    for _ in range(depth - 1):
+        nested = r"[{\[](?:[^\"{}\[\]]|" + _STRING + "|" + nested + r")*+[}\]]"
+    member = rf"\s*{_STRING}\s*:\s*(?:{_STRING}|{nested}|[^\"{{}}\[\],]++)\s*,"
+    return rf'^\s*\{{(?:{member})*\s*"{re.escape(key)}"\s*:\s*({_NUMBER})\s*[,}}]'
+
+
 def _blank(line: Column) -> Column:
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
@@ -47,13 +61,16 @@ def _blank(line: Column) -> Column:
 def parsed_object(line: Column) -> Column:
     """The line's single JSON object as a VARIANT, or null if the line is not exactly one object.
 
-    Wrapping the line in brackets makes a second value on the line either a syntax
-    error or a second array element, so both are caught.
+    The line must parse both as an array's only element and as an object's only member:
+    whatever follows a first value breaks at least one of the two. An object may repeat
+    a key; the last value counts.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.trim(line, F.lit(" \t\r\n"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}") & wrapped.isNotNull()
+        trimmed.startswith("{") & trimmed.endswith("}") & wrapped.isNotNull() & member.isNotNull()
         & F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
         F.try_variant_get(wrapped, "$[0]", "variant"))
 
@@ -65,7 +82,7 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
         # A whole number written with a zero fraction (10.0) is not a fraction.
         trimmed = F.regexp_replace(trimmed, r"^(-?[0-9]+)\.0+$", "$1")
     present = text.isNotNull() & (trimmed != "")
-    value = F.when(present, trimmed.try_cast(dtype))
+    value = F.when(present & trimmed.rlike(f"^{_NUMBER}$"), trimmed.try_cast(dtype))
     return value.cast(dtype), present & value.isNull()
 
 
@@ -77,7 +94,7 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
     Blank lines are dropped. Each line is parsed twice in total, whatever the number of
     columns: once as a VARIANT to check it is exactly one object, once by ``from_json``
     with every top-level key read as text. Numeric columns cast that text; text columns
-    keep it, except that a bare JSON number keeps its original spelling from the line.
+    keep it, except that a bare JSON number keeps its own spelling in the line.
     Keys below the top level are read from the VARIANT.
     """
     keep = list(lines.columns)
@@ -93,8 +110,10 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
         else:
             text = F.try_variant_get(F.try_variant_get("__obj", path, "variant"), "$", "string")
         if isinstance(dtype, T.StringType):
-            raw_number = F.regexp_extract(line, '"' + re.escape(key) + r'"\s*:\s*' + _NUMBER, 1)
-            value = F.when(text.rlike(r"^-?[0-9]") & (raw_number != ""), raw_number).otherwise(text)
+            own = F.try_variant_get("__obj", path, "variant")
+            number = text.rlike(r"^-?[0-9]") & F.schema_of_variant(own).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+            spelled = F.nullif(F.regexp_extract(line, _top_level_number(key), 1), F.lit(""))
+            value = F.when(number, F.coalesce(spelled, text)).otherwise(text)
             bad = F.lit(False)
         else:
             value, bad = _typed(text, dtype)

@@ -20,8 +20,9 @@ from pyspark.sql import types as T
 from encore.functions.timefns import event_time, instant_to_ntz, ntz_to_instant
 from encore.operators.star import SONGPLAY_COLUMNS, songplay_candidates
 from encore.operators.sessions import gap_session_starts
-from encore.schemas import LOG_COLUMNS, STAGING_EVENT_COLUMNS, STAGING_EVENT_FIELDS
-from encore.session import ensure_checkpoint_dir
+from encore.operators.integrity import require_not_null, with_row_id
+from encore.schemas import LOG_COLUMNS, STAGING_EVENT_COLUMNS, STAGING_EVENT_FIELDS, STAR_SPECS
+from encore.session import ensure_checkpoint_dir, read_if_present
 from encore.sources.json_lines import parse_log_lines
 
 LOG_SCHEMA = T.StructType(
@@ -31,10 +32,6 @@ LINES_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
 
-# Fixed-width ids: a batch's ids start at batch_id << ID_SHIFT, so ids of different
-# batches never meet as long as one batch writes fewer than 2^33 rows per partition
-# over fewer than 128 partitions.
-ID_SHIFT = 40
 SONGPLAY_DDL = ("songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id INT, level STRING, song_id STRING, "
                 "artist_id STRING, session_id INT, location STRING, user_agent STRING")
 
@@ -53,10 +50,13 @@ def _batch_dir(root: str, part: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, root: str, part: str, schema: str) -> DataFrame:
     """All batch folders of one output, with the batch id as a column."""
-    try:
-        return spark.read.option("basePath", f"{root}/{part}").parquet(f"{root}/{part}")
-    except Exception:
-        return spark.createDataFrame([], schema + ", batch BIGINT")
+    return read_if_present(spark, f"{root}/{part}", schema + ", batch BIGINT")
+
+
+def _next_id(stored: DataFrame, name: str, batch_id: int) -> int:
+    """First free id after those of earlier batches; a replayed batch gets the same one."""
+    last = stored.where(F.col("batch") < batch_id).agg(F.max(name)).first()[0]
+    return 0 if last is None else int(last) + 1
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -90,13 +90,15 @@ def hourly_plays(spark: SparkSession, landing: str, out_root: str, cutoff_hours:
     A play counts if landed_at <= event time + ``cutoff_hours``. The aggregation keeps
     state only for hours newer than the watermark (event time minus the cutoff plus
     one hour); as files land in landed_at order, a counted play is never older than
-    that. Updated counts are written per batch; rows dropped as too late are counted
-    per batch in a side output.
+    that. Plays dated after their own file landed would push the watermark past good
+    plays, so they are counted per batch beside the stream's state. Updated counts are
+    written per batch; rows dropped as too late are counted per batch in a side output.
     """
     rows = read_landing(spark, landing, files_per_batch=files_per_batch).where(F.col("page") == "NextSong")
     rows = rows.withColumn("event_time", F.timestamp_millis("ts"))
     on_time = (ntz_to_instant("landed_at") <= F.col("event_time") + F.expr(f"INTERVAL {cutoff_hours} HOURS"))
-    counted = (rows.where(on_time).withWatermark("event_time", f"{cutoff_hours + 1} hours")
+    early = F.col("event_time") > ntz_to_instant("landed_at")
+    counted = (rows.where(on_time & ~early).withWatermark("event_time", f"{cutoff_hours + 1} hours")
                .groupBy(F.window("event_time", "1 hour"), "level", "user_id")
                .agg(F.count(F.lit(1)).alias("n")))
 
@@ -106,19 +108,24 @@ def hourly_plays(spark: SparkSession, landing: str, out_root: str, cutoff_hours:
 
     _run(counted.writeStream.outputMode("update").foreachBatch(write_counts), f"{out_root}/_checkpoint")
 
-    def write_late(df: DataFrame, batch_id: int) -> None:
-        (df.agg(F.count(F.lit(1)).alias("n_too_late"))
+    def write_others(df: DataFrame, batch_id: int) -> None:
+        hour = instant_to_ntz(F.date_trunc("hour", "event_time")).alias("window_start")
+        (df.where(early).groupBy(hour, "level", "user_id").agg(F.count(F.lit(1)).alias("n"))
+         .write.mode("overwrite").parquet(_batch_dir(out_root, "early", batch_id)))
+        (df.where(~on_time).agg(F.count(F.lit(1)).alias("n_too_late"))
          .write.mode("overwrite").parquet(_batch_dir(out_root, "too_late", batch_id)))
 
-    _run(rows.where(~on_time).writeStream.foreachBatch(write_late), f"{out_root}/_checkpoint_late")
+    _run(rows.where(~on_time | early).writeStream.foreachBatch(write_others), f"{out_root}/_checkpoint_late")
 
 
 def hourly_plays_result(spark: SparkSession, out_root: str) -> DataFrame:
-    """Final counts: the latest update of each (hour, tier, listener), summed per hour and tier."""
-    counts = read_batches(spark, out_root, "counts",
-                          "window_start TIMESTAMP_NTZ, level STRING, user_id INT, n BIGINT")
-    latest = counts.groupBy("window_start", "level", "user_id").agg(F.max_by("n", "batch").alias("n"))
-    return latest.groupBy("window_start", "level").agg(
+    """Final counts: the latest update of each (hour, tier, listener) and early plays, per hour and tier."""
+    columns = "window_start TIMESTAMP_NTZ, level STRING, user_id INT, n BIGINT"
+    key = ["window_start", "level", "user_id"]
+    latest = read_batches(spark, out_root, "counts", columns).groupBy(*key).agg(F.max_by("n", "batch").alias("n"))
+    early = read_batches(spark, out_root, "early", columns).select(*key, "n")
+    every = latest.unionByName(early).groupBy(*key).agg(F.sum("n").alias("n"))
+    return every.groupBy("window_start", "level").agg(
         F.sum("n").cast("long").alias("n_plays"), F.count("user_id").alias("n_listeners"))
 
 
@@ -217,8 +224,9 @@ def songplays_stream(spark: SparkSession, landing: str, catalogue: DataFrame, ou
         stored = read_batches(spark, out_root, "songplays", SONGPLAY_DDL).where(F.col("batch") < batch_id)
         cond = [cands[c].eqNullSafe(stored[c]) for c in SONGPLAY_COLUMNS]
         new = cands.join(stored, cond, "left_anti")
-        ids = F.lit(batch_id << ID_SHIFT) + F.monotonically_increasing_id()
-        (new.select(ids.alias("songplay_id"), *SONGPLAY_COLUMNS)
+        new = require_not_null(with_row_id(new, "songplay_id", _next_id(stored, "songplay_id", batch_id)),
+                               STAR_SPECS["songplays"].required, "songplays")
+        (new.select("songplay_id", *SONGPLAY_COLUMNS)
          .write.mode("overwrite").parquet(_batch_dir(out_root, "songplays", batch_id)))
 
     _run(rows.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
@@ -237,8 +245,9 @@ def stage_lines_stream(spark: SparkSession, landing: str, paths, out_root: str,
 
     def process(df: DataFrame, batch_id: int) -> None:
         parsed = parse_log_lines(df, paths).persist()
-        ids = F.lit(batch_id << ID_SHIFT) + F.monotonically_increasing_id()
-        (parsed.where(F.col("reason").isNull()).select(ids.alias("event_id"), *STAGING_EVENT_COLUMNS)
+        start = _next_id(read_batches(spark, out_root, "staging", "event_id BIGINT"), "event_id", batch_id)
+        good = parsed.where(F.col("reason").isNull()).select(*STAGING_EVENT_COLUMNS)
+        (with_row_id(good, "event_id", start)
          .write.mode("overwrite").parquet(_batch_dir(out_root, "staging", batch_id)))
         (parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line")
          .write.mode("overwrite").parquet(_batch_dir(out_root, "quarantine", batch_id)))

@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from encore.operators.graph import bipartite_components, pagerank
+from encore.operators.graph import bipartite_components, connected_components, pagerank
 from encore.operators.guards import not_in
 from encore.operators.quantiles import exact_percentiles
 from encore.operators.sessions import change_points, gap_session_starts
@@ -135,6 +135,14 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_long_chain_and_large_star_are_one_component_each(spark):
+    chain = [(k, k + 1) for k in range(1, 1000)]
+    star = [(5000, 5000 + k) for k in range(1, 500)]
+    got = connected_components(spark.createDataFrame(chain + star + [(7, 7)], "src LONG, dst LONG"))
+    sizes = {r["component"]: r["count"] for r in got.groupBy("component").count().collect()}
+    assert sizes == {1: 1000, 5000: 500}
+
+
 def test_similar_listeners_recall_and_exact_values(spark):
     rnd = random.Random(2)
     base = [set(rnd.sample(range(200), 15)) for _ in range(10)]
