@@ -100,11 +100,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str = "found") -
         chosen = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull())
         if parts > 1:
             chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        docs = stored(docs, "benchmark-hits") if part else docs
         found = _search([tuple(r) for r in chosen.distinct().collect()], docs, docs["text"])
         if part == 0:
             docs = docs.withColumn(name, found)
             continue
-        docs = stored(docs, "benchmark-hits").withColumn("_more", found)
+        docs = docs.withColumn("_more", found)
         docs = docs.select(*own, F.struct(
             F.col(f"{name}.n_words"), F.array_union(f"{name}.hits", "_more.hits").alias("hits"),
             F.array_union(f"{name}.items", "_more.items").alias("items")).alias(name))

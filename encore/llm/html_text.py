@@ -134,15 +134,18 @@ def main_text(html: str | None) -> str:
     page.end_block()
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, text, linked in page.blocks:
-        total = totals.setdefault(path, [0, 0, 0])
+        total = totals.setdefault(path, [0, 0, 0, 0])
         total[0] += 1
         total[1] += max(len(text) - linked, 0)
         total[2] += len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
-    ratio = {path: chars / n * (1 + punctuation / n) ** 0.5 for path, (n, chars, punctuation) in totals.items()}
+        total[3] += len(text)
+    ratio = {path: chars / n * (1 + punctuation / n) ** 0.5 for path, (n, chars, punctuation, _) in totals.items()}
     score = {}
     for path in ratio:
         weights = {other: 0.5 ** _distance(path, other) for other in ratio}
         score[path] = sum(w * ratio[other] for other, w in weights.items()) / sum(weights.values())
+        if _ARTICLE_TAGS.isdisjoint(path):  # lists of links stand beside an article, not in it
+            score[path] *= totals[path][1] / totals[path][3]
     least = CONTENT_SHARE * max(score.values(), default=0.0)
     return "\n".join(text for path, text, _ in page.blocks if score[path] > 0 and score[path] >= least)
 

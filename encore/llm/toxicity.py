@@ -23,16 +23,18 @@ from encore.llm.words import LOWER_WORD_CHARS, combine, encoded, word_codes
 BUCKET_BITS = 20
 #: Most labelled documents that a model learns from.
 TRAINING_ROWS = 8_000
-#: Bytes of a word that count as its stem.
-STEM = 4
+#: First bytes of a word that count as its stems.
+STEMS = (5, 7)
 
 
 def word_features(text: str | None) -> np.ndarray:
     """Buckets (with repeats) of a whole text's words, stems, pairs and one-word skips."""
     words = encoded(text).translate(LOWER_WORD_CHARS).split()
     word = word_codes(words)
-    stem = np.fromiter((crc32(w[:STEM]) for w in words), np.uint64, len(words))
-    parts = [combine(word), combine(stem, stem)]
+    parts = [combine(word)]
+    for size in STEMS:
+        stem = np.fromiter([crc32(w[:size]) for w in words if len(w) > size], np.uint64)
+        parts.append(combine(stem, np.full(len(stem), size, np.uint64)))
     if len(word) > 1:
         parts.append(combine(word[:-1], word[1:]))
     if len(word) > 2:
