@@ -145,7 +145,7 @@ def main_text(html: str | None) -> str:
         weights = {other: 0.5 ** _distance(path, other) for other in ratio}
         score[path] = sum(w * ratio[other] for other, w in weights.items()) / sum(weights.values())
         if _ARTICLE_TAGS.isdisjoint(path):  # lists of links stand beside an article, not in it
-            score[path] *= totals[path][1] / totals[path][3]
+            score[path] *= (totals[path][1] / totals[path][3]) ** 2
     least = CONTENT_SHARE * max(score.values(), default=0.0)
     return "\n".join(text for path, text, _ in page.blocks if score[path] > 0 and score[path] >= least)
 

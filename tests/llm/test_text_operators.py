@@ -165,7 +165,9 @@ def test_language_edge_cases_and_held_out_accuracy(spark, data_dir):
 def test_held_out_toxicity_and_quality(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = read_table(spark, folder, "labels")
-    toxic = score_toxicity(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("p"))
+    # Junk rows keep the label of the text they replaced, so toxicity shows in readable rows only.
+    toxic = (score_toxicity(spark, folder).where("held_out").join(labels.where("quality = 1"), "doc_id")
+             .groupBy("toxic").agg(F.avg("predicted").alias("p")))
     rate = {r["toxic"]: r["p"] for r in toxic.collect()}
     assert rate[1] >= 0.9 and rate[0] <= 0.01
     for job in (classify_quality, check_quality):
