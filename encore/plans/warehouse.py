@@ -23,6 +23,9 @@ from encore.session import new_run_dir, read_if_present
 
 
 _GENERATIONS = "number INT, folder STRING, buckets INT"
+_COMMITS = "load INT, table_name STRING"
+#: Files that the rows of one bucket are spread over in a load, so a hot key is written by several tasks.
+_FILES_PER_BUCKET = 4
 
 
 def _ddl_type(dt) -> str:
@@ -120,14 +123,20 @@ class Warehouse:
         return 0 if top is None else int(top) + 1
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a table in one job; ids, checks and layout come from its spec."""
+        """Append rows to a table in one job; ids, checks and layout come from its spec.
+
+        Rows of a bucketed table are first gathered by bucket, so a load writes a few files
+        per bucket, not one per task and bucket. Ids come last, after every shuffle.
+        """
         spec = STAR_SPECS[name]
+        if spec.bucket_by:
+            bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self.buckets))
+            rows = rows.repartition(bucket, F.pmod(F.xxhash64(spec.sort_by or spec.bucket_by), F.lit(_FILES_PER_BUCKET)))
+        elif spec.sort_by:
+            rows = rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
         if spec.id_column:
             rows = with_row_id(rows, spec.id_column, self._next_id(spec))
-        rows = rows.select(*spec.columns)
-        rows = require_not_null(rows, spec.required, name)
-        if spec.sort_by and not spec.bucket_by:
-            rows = rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
+        rows = require_not_null(rows.select(*spec.columns), spec.required, name)
         rows.write.insertInto(self.qualified(name))
 
     # -- loading ---------------------------------------------------------------------
@@ -135,6 +144,23 @@ class Warehouse:
         """Append typed events, then catalogue rows, to staging (staging is never cleared)."""
         self.append("staging_events", events)
         self.append("staging_songs", songs)
+        self._commit(self._last_load() + 1, "staging_songs")
+
+    def _commits(self) -> DataFrame:
+        return read_if_present(self.spark, f"{self.generation}/commits", _COMMITS)
+
+    def _last_load(self) -> int:
+        return self._commits().agg(F.max("load")).first()[0] or 0
+
+    def _commit(self, load: int, name: str) -> None:
+        """Note that a load has finished a table."""
+        (self.spark.createDataFrame([(load, name)], _COMMITS)
+         .coalesce(1).write.mode("append").parquet(f"{self.generation}/commits"))
+
+    def unfinished(self) -> list[str]:
+        """Star tables that the last staged load has not committed yet, in build order."""
+        done = {r["table_name"] for r in self._commits().where(F.col("load") == self._last_load()).collect()}
+        return [name for name in STAR_ORDER if name not in done]
 
     def build(self, name: str, mode: str = "incremental") -> DataFrame:
         """The rows one star table would append, from current staging and stored tables."""
@@ -154,8 +180,10 @@ class Warehouse:
 
     def transform(self, mode: str = "incremental", tables=STAR_ORDER) -> None:
         """Build and append the star tables in order, each in its own committed job."""
+        load = self._last_load()
         for name in tables:
             self.append(name, self.build(name, mode))
+            self._commit(load, name)
 
     def run(self, events: DataFrame, songs: DataFrame, mode: str = "incremental") -> None:
         """A full load: stage both feeds, then transform."""
@@ -165,9 +193,8 @@ class Warehouse:
     def resume(self) -> None:
         """Finish an incremental load that stopped between tables.
 
-        Tables are rebuilt in order with the incremental guards, which skip rows already
-        stored, so tables committed before the stop gain nothing and later ones are
-        completed; the result equals an uninterrupted load.
+        Tables that the load has committed are left alone. If it stopped between a table's
+        write and the note of it, the table is built again and the incremental guards skip
+        every row already stored, so the result equals an uninterrupted load.
         """
-        self.transform("incremental")
-
+        self.transform("incremental", self.unfinished())

@@ -94,10 +94,32 @@ def test_resume_after_stop_equals_full_load(spark):
     stopped = Warehouse(spark, buckets=4).reset()
     stopped.stage(batch1(spark), catalogue(spark, CATALOGUE))
     stopped.transform(tables=["songplays"])
+    assert stopped.unfinished() == ["users", "songs", "artists", "time"]
     stopped.resume()
+    assert stopped.unfinished() == []
     assert counts(full) == counts(stopped)
 
 
+def test_resume_leaves_committed_tables_alone(spark, monkeypatch):
+    stopped = Warehouse(spark, buckets=4).reset()
+    stopped.stage(batch1(spark), catalogue(spark, CATALOGUE))
+    stopped.transform(tables=["songplays", "users"])
+    built = []
+    append = stopped.append
+    monkeypatch.setattr(stopped, "append", lambda name, rows: (built.append(name), append(name, rows)))
+    stopped.resume()
+    assert built == ["songs", "artists", "time"]
+
+
+def test_bucketed_writes_make_few_files(spark):
+    wh = Warehouse(spark, buckets=4).reset()
+    songs = spark.range(0, 4000, 1, 16).selectExpr(
+        "concat('S', id) AS song_id", "'t' AS title", "'A' AS artist_id", "int(id % 50) AS year", "1.0D AS duration")
+    wh.append("songs", songs)
+    assert len(wh.table("songs").inputFiles()) <= 4 * 4
+    assert wh.table("songs").count() == 4000
+
+
 def test_failed_table_keeps_earlier_and_skips_later(spark):
     wh = Warehouse(spark, buckets=4).reset()
     # A play by a new user without gender: songplays commits, users fails.
