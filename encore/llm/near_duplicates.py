@@ -9,7 +9,9 @@ maximum likelihood, and the promising ones are confirmed on the full shingle set
 
 Copies with equal sets are one node throughout. After a first pass the best-linked set of
 each component meets every set outside it with which it shares a band, until nothing new
-is linked.
+is linked. Bands that then still hold several components, such as texts of one template that
+are almost similar enough, are finished by prefix filtering: sets that reach the threshold
+share one of their rarest shingles, and every pair that does is compared.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ NEIGHBOURS = 4
 BASE, RATE, TOP = 1.001, 20.0, 65_535
 #: Pairs estimated this far below the threshold are not compared in full (over four standard errors).
 ESTIMATE_SLACK = 0.15
+#: Counters of shingle frequency; shingles that share one only make the order less sharp.
+FREQUENCY_SLOTS = 1 << 18
 
 _SEEDS = np.random.default_rng(20).integers(1, 2 ** 63, (2, REGISTERS), np.uint64) | np.uint64(1)
 
@@ -168,6 +172,58 @@ def confirmed(pairs: DataFrame, sets: DataFrame, full: DataFrame, percent: int)
             .select("a", "b").distinct())
 
 
+def undecided(bands: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, component) of sets in bands where several components and unmet pairs remain."""
+    placed = (bands.select("band", "node").join(components, "node", "left")
+              .select("band", "node", F.coalesce("component", "node").alias("component")))
+    crowded = (placed.groupBy("band").agg(F.count("*").alias("_n"), F.min("component").alias("_a"), F.max("component").alias("_b"))
+               .where((F.col("_n") > NEIGHBOURS + 1) & (F.col("_a") < F.col("_b"))).select("band"))
+    return placed.join(crowded, "band").select("node", "component").distinct()
+
+
+def rare_shingles(full: DataFrame, percent: int) -> DataFrame:
+    """(node, component, n, place, code): each set's rarest shingles, as many as a link needs.
+
+    Two sets whose similarity reaches ``percent`` have one of these in common. That holds for
+    any order of shingles that is the same for all sets; rare ones first make few pairs.
+    """
+    def count(batches):
+        total = np.zeros(FREQUENCY_SLOTS, np.int64)
+        for batch in batches:
+            for codes in batch["codes"]:
+                total += np.bincount(codes & (FREQUENCY_SLOTS - 1), minlength=FREQUENCY_SLOTS)
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counted = full.select("codes").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(FREQUENCY_SLOTS, np.int64)
+    frequency[counted["slot"].to_numpy(np.int64)] = counted["n"]
+    shared = full.sparkSession.sparkContext.broadcast(frequency)
+
+    @F.pandas_udf("array<long>")
+    def rarest(sets: pd.Series) -> pd.Series:
+        def first(codes):
+            order = np.lexsort((codes, shared.value[codes & (FREQUENCY_SLOTS - 1)]))
+            return codes[order[:len(codes) - -(-percent * len(codes) // 100) + 1]]
+        return sets.map(first)
+
+    return full.select("node", "component", F.size("codes").alias("n"), F.posexplode(rarest("codes")).alias("place", "code"))
+
+
+def rare_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) of sets of different components that a common rare shingle lets reach ``percent``."""
+    holders = rare.select("code", "component").distinct()
+    several = holders.groupBy("code").count().where("count > 1").select("code")
+    rare = stored(rare.join(several, "code"), "rare-shingles")
+    x, y = (rare.select("code", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "place"))) for side in "xy")
+    # With their first common shingle at these places, two sets share at most what follows in the shorter rest.
+    most = F.least(F.col("n_x") - F.col("place_x"), F.col("n_y") - F.col("place_y"))
+    return (x.join(y, "code")
+            .where((F.col("component_x") < F.col("component_y"))
+                   & ((100 + percent) * most >= percent * (F.col("n_x") + F.col("n_y"))))
+            .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs``.
 
@@ -203,6 +259,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         if more.isEmpty():
             break
         links = links.unionByName(more)
+    rest = stored(full.join(undecided(bands, components), "node"), "undecided")
+    if not rest.isEmpty():
+        more = stored(confirmed(rare_pairs(rare_shingles(rest, percent), percent), large, full, percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            components = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "components")
 
     of_set = (sets.join(components, "node", "left")
               .select(F.col("set_high").alias("_high"), F.col("set_low").alias("_low"),

@@ -62,6 +62,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (r["component_id"] == k) for k, r in got.items())
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    """Texts of the template are 0.84 similar to each other, the pairs 0.87."""
+    frame = [f"t{k}" for k in range(187)]
+    texts = [" ".join(frame[:90] + [f"{k}x{j}" for j in range(13)] + frame[90:]) for k in range(3000)]
+    for k in range(60):
+        texts.append(" ".join(frame[:90] + [f"{k}x{j}" for j in range(3)] + [f"{k}y{j}" for j in range(10)] + frame[90:]))
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(_docs(spark, texts)).collect()}
+    assert got == {k: k if k < 3000 else k - 3000 for k in range(3060)}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
