@@ -30,11 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of every group of near duplicates.
+    """Keep one document of every group of near duplicates, from a similarity of 0.8.
 
     Rows that repeat a doc_id are one document; rows without a doc_id stay.
     """
-    found = near_duplicates.near_duplicates(docs)
+    found = near_duplicates.near_duplicates(docs, percent=80)
     dropped = found.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
     repeated = found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_repeated"))
     stay = docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")

@@ -22,3 +22,12 @@ def test_every_stage_returns_documents_and_the_last_packs_them(spark, data_dir):
     assert docs.where("doc_id IS NOT NULL").count() == docs.where("doc_id IS NOT NULL").select("doc_id").distinct().count()
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.where("piece = 0").count() == before
+
+
+def test_copies_at_a_similarity_of_082_are_dropped(spark):
+    words = [f"w{k}" for k in range(160)]
+    texts = [" ".join(words), " ".join(words[:70] + [f"n{k}" for k in range(11)] + words[81:]), "another text"]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)],
+                                 "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
