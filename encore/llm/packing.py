@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from encore.llm.storage import stored
 
@@ -42,15 +43,19 @@ class Limits:
 #: How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: tiktoken fails on white space of about a million characters; texts from this length on are not given to it.
+_LONG_TEXT = 500_000
+
 
 def byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
     """Encoder for a byte-level BPE tokenizer file (the JSON of the ``tokenizers`` library).
 
     Such a vocabulary lists its merges in the order of its ids, so the ids are merge ranks
-    as well and tiktoken gives the same ids several times faster. Special tokens' names in
-    a text are ordinary text.
+    as well and tiktoken gives the same ids several times faster. Very long texts, and texts
+    that name an added token (which becomes that token's id), go to ``tokenizers`` itself.
     """
     content = json.loads(definition)
+    whole = Tokenizer.from_str(definition)
     special = {token["content"] for token in content["added_tokens"]}
     # The file writes printable Latin-1 bytes as themselves and the other bytes from U+0100 on.
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -58,7 +63,14 @@ def byte_level_encoder(definition: str) -> Callable[[str], list[int]]:
     byte = {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): rank
              for token, rank in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= _LONG_TEXT or any(name in text for name in special):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast(text)
+
+    return encode
 
 
 def cut(length: int, most: int) -> list[tuple[int, int]]:

@@ -124,10 +124,9 @@ def test_rule_counts():
 def test_token_ids_equal_the_tokenizers_library():
     from tokenizers import Tokenizer
     reference = Tokenizer.from_file(tokenizer_file())
-    reference.encode_special_tokens = True
     with open(tokenizer_file(), encoding="utf-8") as file:
         encode = packing.byte_level_encoder(file.read())
-    for text in ["", " ", "a  b\n\n c ", "it's  'x Été 1234 ###", "<|endoftext|> x", "日本語 \t  ok", "x" * 3000]:
+    for text in ["", " ", "a  b\n\n c ", "it's  'x Été 1234 ###", "<|endoftext|> x", "日本語 \t  ok", "x" * 3000, " " * 1_000_000 + "a"]:
         assert encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
