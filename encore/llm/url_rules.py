@@ -8,11 +8,16 @@ distributed connected components, and one allowed alias outweighs any blocked on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from encore.operators.graph import connected_components
 
@@ -67,17 +72,32 @@ def named_targets(html: Column) -> Column:
         F.transform(refresh, lambda a: F.regexp_extract(a, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
 
 
+#: Character references in an attribute; a name without ";" before "=" or a letter is plain text.
+_REFERENCE = re.compile(r"&#?\w+(?:;|(?![\w=]))")
+
+
+def resolved(url: str | None, target: str) -> str | None:
+    """The absolute URL that ``target``, as written in the page at ``url``, stands for."""
+    try:
+        return urljoin(url or "", _REFERENCE.sub(lambda found: unescape(found[0]), target))
+    except ValueError:  # a malformed host
+        return None
+
+
+@F.pandas_udf(StringType())
+def _resolved(urls: pd.Series, targets: pd.Series) -> pd.Series:
+    return pd.Series([resolved(url, target) for url, target in zip(urls, targets)], dtype=object)
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """(src, dst) addresses of pages and of the pages that they redirect to or name as canonical.
 
-    Targets may be absolute, or relative to the page's scheme ("//") or host ("/").
+    Targets may be absolute or relative to the page's URL.
     """
     named = (pages.where(F.col("html").rlike(r"(?i)canonical|http-equiv"))
              .select("url", F.explode(named_targets(F.col("html"))).alias("to")))
-    full = (F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), F.col("to")))
-            .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), F.col("to")))
-            .otherwise(F.col("to")))
-    edges = named.select(address(F.col("url")).alias("src"), address(full).alias("dst"))
+    named = named.withColumn("full", _resolved("url", "to"))
+    edges = named.select(address(F.col("url")).alias("src"), address(F.col("full")).alias("dst"))
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 

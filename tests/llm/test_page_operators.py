@@ -55,3 +55,13 @@ def test_rules_and_aliases(spark):
     assert [rows[k]["verdict"] for k in range(1, 9)] == ["block", "allow", "allow", "allow", "allow", "block", "block", "allow"]
     assert [rows[k]["rule"] for k in (1, 2, 3, 6)] == ["bad.com/x/", "com/", None, None]
     assert (rows[1]["host"], rows[1]["path"], rows[4]["host"], rows[5]["path"]) == ("www.bad.com", "/x/1", "", "")
+
+
+def test_relative_and_escaped_targets_are_aliases(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [(1, "http://foo.net/", refresh("es/index.html")), (2, "http://foo.net/a/b", refresh("../es/x")),
+             (3, "http://foo.net/c", '<link rel="canonical" href="?a=1&amp;copy=2">'),
+             (4, "http://foo.net/c?a=1&copy=2", refresh("/es/")), (5, "http://foo.net/d", refresh("http://[es/"))]
+    rows = url_rules.judge_urls(spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"),
+                                [Rule("block", "net", "/es/")]).collect()
+    assert {r["page_id"]: r["verdict"] for r in rows} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
