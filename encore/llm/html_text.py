@@ -3,12 +3,14 @@
 Text blocks with the same root-to-leaf tag path play the same part in a page. For each
 path the text length and punctuation per block are summed up, smoothed over nearby paths
 and fused; paths that reach a share of the page's best score hold the article. Elements
-whose tag, class, id or role names page furniture never count.
+whose tag names page furniture never count. A form, or a class, id or role that names
+furniture, rules an element out only if it does not hold most of the article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -20,7 +22,7 @@ from pyspark.sql.types import StringType
 CONTENT_SHARE = 0.05
 
 _FURNITURE_TAGS = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea "
+    "head title script style noscript template nav header footer aside button select textarea "
     "iframe object svg canvas dialog menu".split())
 #: Parts of class, id and role names that mark page furniture.
 _FURNITURE_NAMES = frozenset(
@@ -45,16 +47,21 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or a parent is furniture
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether it or a parent is furniture, number
+        self.elements = 0
+        self.doubtful: set[int] = set()  # elements that only a name or a form marks as furniture
+        self.articles: dict[int, str] = {}
         self.links = 0
         self.text: list[str] = []
         self.linked = 0
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.inside: list[tuple[int, ...]] = []  # the elements around each block
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(tag for tag, _ in self.open), text, self.linked))
+            self.blocks.append((tuple(tag for tag, *_ in self.open), text, self.linked))
+            self.inside.append(tuple(number for *_, number in self.open))
         self.text, self.linked = [], 0
 
     def _close(self, position: int) -> None:
@@ -66,7 +73,7 @@ class _Blocks(HTMLParser):
             self.links += tag == "a"
             if tag == "br":
                 self.text.append(" ")
-            if not self._furniture(tag, attrs):
+            if not self._named_furniture(tag, attrs):
                 return
             if tag in _EMPTY_TAGS:
                 return
@@ -81,7 +88,12 @@ class _Blocks(HTMLParser):
             if self.open[k][0] not in ("td", "th", "p") or "p" in ends:
                 break
         self.links = 0 if tag != "a" else self.links
-        self.open.append((tag, bool(self.open and self.open[-1][1]) or self._furniture(tag, attrs)))
+        self.elements += 1
+        if tag in _ARTICLE_TAGS:
+            self.articles[self.elements] = tag
+        elif self._named_furniture(tag, attrs):
+            self.doubtful.add(self.elements)
+        self.open.append((tag, bool(self.open and self.open[-1][1]) or tag in _FURNITURE_TAGS, self.elements))
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -98,9 +110,31 @@ class _Blocks(HTMLParser):
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
+    def content(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """The blocks outside doubtful elements, apart from those that hold most of the article.
+
+        The article is the largest ``article`` element, else ``main``, with a tenth of the
+        page's text at least; without one it is the whole page.
+        """
+        if not self.doubtful:
+            return self.blocks
+        size = Counter()
+        for (_, text, _), around in zip(self.blocks, self.inside):
+            for number in (0, *around):
+                size[number] += len(text)
+        large = [number for number in self.articles if 10 * size[number] >= size[0]]
+        article = max(large, key=lambda number: (self.articles[number] == "article", size[number]), default=0)
+        held = Counter()
+        for (_, text, _), around in zip(self.blocks, self.inside):
+            if not article or article in around:
+                for number in self.doubtful.intersection(around):
+                    held[number] += len(text)
+        out = {number for number in self.doubtful if 2 * held[number] <= size[article]}
+        return [block for block, around in zip(self.blocks, self.inside) if out.isdisjoint(around)]
+
     @staticmethod
-    def _furniture(tag, attrs) -> bool:
-        if tag in _FURNITURE_TAGS:
+    def _named_furniture(tag, attrs) -> bool:
+        if tag == "form" or tag in _FURNITURE_TAGS:
             return True
         for name, value in attrs:
             if name in ("class", "id", "role") and value and tag not in ("html", "body"):
@@ -132,8 +166,9 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    blocks = page.content()
     totals: dict[tuple[str, ...], list[int]] = {}
-    for path, text, linked in page.blocks:
+    for path, text, linked in blocks:
         total = totals.setdefault(path, [0, 0, 0, 0])
         total[0] += 1
         total[1] += max(len(text) - linked, 0)
@@ -147,7 +182,7 @@ def main_text(html: str | None) -> str:
         if _ARTICLE_TAGS.isdisjoint(path):  # lists of links stand beside an article, not in it
             score[path] *= (totals[path][1] / totals[path][3]) ** 2
     least = CONTENT_SHARE * max(score.values(), default=0.0)
-    return "\n".join(text for path, text, _ in page.blocks if score[path] > 0 and score[path] >= least)
+    return "\n".join(text for path, text, _ in blocks if score[path] > 0 and score[path] >= least)
 
 
 @F.pandas_udf(StringType())

@@ -26,6 +26,14 @@ def test_main_text_without_landmarks_and_odd_pages():
     assert [main_text(x) for x in (None, "", "<nav>x</nav>", "<p", "plain")][:3] == ["", "", ""]
 
 
+def test_wrappers_with_furniture_names_keep_the_article():
+    words = ("A longer sentence, with commas and an end. " * 5).strip()
+    comments = '<div class="comments"><article class="comment">Nice, I liked it.</article></div>'
+    for start, end in (('<div class="content-sidebar-wrap"><main>', "</main></div>"), ("<form>", "</form>"),
+                       ('<div class="content has-sidebar">', "</div>"), ('<article class="post comments-open">', "</article>")):
+        assert main_text(f"<body>{start}<p>{words}</p>{end}{comments}</body>") == words
+
+
 def test_archives_round_trip_over_any_ranges(spark):
     long = "<p>" + "é x " * 400
     pages = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, long), (4, "u", "short"), (5, "u", "short"),
