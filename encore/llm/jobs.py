@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import (decontamination, html_text, language, near_duplicates, packing, quality_cotraining,
-                        quality_rules, toxicity, url_rules, warc)
+from encore.llm import (decontamination, html_text, importance_sampling, language, license_templates, near_duplicates,
+                        packing, quality_cotraining, quality_rules, source_audit, toxicity, url_rules, warc)
 from encore.llm.labelled import fold
 from encore.session import read_table
 
@@ -108,3 +108,20 @@ def classify_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     score = quality_cotraining.quality_score(spark, models, F.col("text"), F.col("lang"), F.col("source"))
     return (docs.select("doc_id", score.alias("score"))
             .withColumn("kept", F.col("score") >= quality_cotraining.KEEP_FROM))
+
+
+def sample_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight every document by its likeness to the benchmark texts and draw a tenth of them."""
+    return importance_sampling.importance_sample(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document names or is released under."""
+    docs = read_table(spark, source_dir, "documents")
+    return docs.select("doc_id", license_templates.license_notices(spark, F.col("text")).alias("_found")).select("doc_id", "_found.*")
+
+
+def audit_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the wording of each source differs from the rest of its language."""
+    return source_audit.source_audit(read_table(spark, source_dir, "documents"))
