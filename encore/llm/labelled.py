@@ -32,7 +32,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, u
 
 
 def trained(sample: DataFrame, train: Callable[[pd.DataFrame], object]):
-    """Run ``train`` over a bounded sample in one task and bring back its small result."""
+    """Run ``train`` over a bounded sample in one task and bring back its small result.
+
+    An empty sample may have no task at all; ``train`` then gets an empty table here.
+    """
     def work(batches):
         parts = list(batches)
         rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=columns)
@@ -40,4 +43,5 @@ def trained(sample: DataFrame, train: Callable[[pd.DataFrame], object]):
 
     columns = sample.columns
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), F.xxhash64("text"))
-    return pickle.loads(ordered.mapInPandas(work, "model binary").first()["model"])
+    found = ordered.mapInPandas(work, "model binary").first()
+    return train(pd.DataFrame(columns=columns)) if found is None else pickle.loads(found["model"])

@@ -1,9 +1,9 @@
 """Quality classifier by co-training two views of a document.
 
 One classifier sees the text's n-grams, the other the page's metadata: source, language,
-size and layout. Starting from labelled documents, each names the unlabelled documents it
-is surest of, the other learns from them, and so on for a few rounds. Both are calibrated
-on labelled rows kept apart, and their log-odds are averaged to score every document.
+size and layout. Starting from labelled documents, both judge every unlabelled document; each
+then learns from documents that the other one is sure of, and so on for a few rounds. Both are
+calibrated on labelled rows kept apart, and their log-odds are averaged to score every document.
 """
 
 from __future__ import annotations
@@ -13,19 +13,20 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm import linear
 from encore.llm.labelled import labelled_sample, trained
 from encore.llm.quality_rules import BUCKET_BITS, ngram_buckets, ngram_row
+from encore.llm.storage import stored
 from encore.llm.words import encoded, word_codes
 
-#: Most labelled and most unlabelled documents that a model learns from.
-LABELLED_ROWS, UNLABELLED_ROWS = 5_000, 2_500
+#: Most labelled documents that a model learns from, and most pseudo-labels of each value.
+LABELLED_ROWS, PSEUDO_ROWS = 5_000, 1_000
 ROUNDS = 2
-#: A pseudo-label needs at least this probability; each round adds this share of the pool at most.
-SURE, ROUND_SHARE = 0.98, 0.3
+#: A pseudo-label needs at least this probability.
+SURE = 0.98
 METADATA_BITS = 14
 KEEP_FROM = 0.5
 
@@ -62,64 +63,69 @@ def _fit(view: int, rows: list, labels: np.ndarray) -> linear.LinearModel:
     return linear.fit(rows, labels, METADATA_BITS, passes=4, alpha=0.3, l1=0.2, l2=0.01)
 
 
-def co_train(rows: pd.DataFrame) -> tuple[linear.LinearModel, linear.LinearModel] | None:
-    """Text and metadata models from rows of (text, lang, source, label; null: unlabelled).
+def fit_views(rows: pd.DataFrame) -> tuple[linear.LinearModel, linear.LinearModel] | None:
+    """Text and metadata models from rows of (text, lang, source, label, for_text, for_about).
 
-    Without labelled rows there is no model. Every fifth labelled row only calibrates.
+    Rows without a label carry pseudo-labels for one view or both. Without labelled rows
+    there is no model. Every fifth labelled row only calibrates.
     """
-    known = rows["label"].notna().to_numpy()
+    known = rows["label"].notna().to_numpy(bool)
     if not known.any():
         return None
     seen = [views(*r) for r in zip(rows["text"], rows["lang"], rows["source"])]
     labels = rows["label"].to_numpy(float)
-    order = np.flatnonzero(known)
-    check, pool = order[4::5], np.flatnonzero(~known)
-    learn = np.setdiff1d(order, check)
-    taught = [{int(k): labels[k] for k in learn} for _ in range(2)]
-    for step in range(ROUNDS + 1):
-        models = []
-        for view in range(2):
-            at = list(taught[view])
-            model = _fit(view, [seen[k][view] for k in at], np.array(list(taught[view].values())))
-            models.append(linear.calibrate(model, linear.margins(model, [seen[k][view] for k in check]), labels[check]))
-        if step == ROUNDS or not len(pool):
-            break
-        for view in range(2):
-            p = models[view].probability(linear.margins(models[view], [seen[k][view] for k in pool]))
-            sure = np.argsort(-np.abs(p - 0.5), kind="stable")[:int(ROUND_SHARE * len(pool)) + 1]
-            for k in sure[np.maximum(p[sure], 1 - p[sure]) >= SURE]:
-                taught[1 - view].setdefault(int(pool[k]), float(p[k] >= 0.5))
+    check = np.flatnonzero(known)[4::5]
+    models = []
+    for view, taught in enumerate(("for_text", "for_about")):
+        target = np.where(known, labels, rows[taught].to_numpy(float))
+        target[check] = np.nan
+        at = np.flatnonzero(~np.isnan(target))
+        model = _fit(view, [seen[k][view] for k in at], target[at])
+        models.append(linear.calibrate(model, linear.margins(model, [seen[k][view] for k in check]), labels[check]))
     return models[0], models[1]
 
 
-def train_quality_views(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS,
-                        unlabelled: int = UNLABELLED_ROWS):
-    """Co-train on bounded samples of labelled and of other documents, chosen by id hash."""
-    own = docs.select("doc_id", "text", "lang", "source")
-    rated = labelled_sample(own, labels, "quality", labelled)
-    chosen = (own.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-              .join(labels.select("doc_id"), "doc_id", "left_anti")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled).select(F.col("doc_id").alias("_id")))
-    others = (own.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id")
-              .withColumn("label", F.lit(None).cast("int")))
-    return trained(rated.unionByName(others), co_train)
-
-
-def quality_score(spark: SparkSession, models, text: Column, lang: Column, source: Column) -> Column:
-    """Probability of good quality from both views of a whole document.
+def pseudo_labels(spark: SparkSession, models, docs: DataFrame, most: int) -> DataFrame:
+    """doc_id with labels for_text and for_about, from all of ``docs`` that the other view is sure of.
 
-    Null and empty texts are judged by their metadata; without a model every score is 1.
+    Of each view and label, ``most`` documents are taken, spread evenly by a hash of their ids.
     """
+    p = docs.select("doc_id", view_probabilities(spark, models, F.col("text"), F.col("lang"), F.col("source")).alias("_p"))
+    both = p.select("doc_id", F.explode(F.array(
+        F.struct(F.lit("for_about").alias("pupil"), F.col("_p.content").alias("p")),
+        F.struct(F.lit("for_text").alias("pupil"), F.col("_p.about").alias("p")))).alias("_v")).select("doc_id", "_v.*")
+    sure = (both.where((F.col("p") >= SURE) | (F.col("p") <= 1 - SURE))
+            .select("doc_id", "pupil", (F.col("p") >= 0.5).cast("double").alias("label")))
+    spread = Window.partitionBy("pupil", "label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    return (sure.withColumn("_place", F.row_number().over(spread)).where(F.col("_place") <= most)
+            .groupBy("doc_id").pivot("pupil", ["for_text", "for_about"]).agg(F.max("label")))
+
+
+def train_quality_views(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, most: int = PSEUDO_ROWS):
+    """Co-train on a bounded sample of labelled documents and on pseudo-labels drawn from all others."""
+    spark = docs.sparkSession
+    own = docs.select("doc_id", "text", "lang", "source")
+    none = F.lit(None).cast("double")
+    rated = (labelled_sample(own, labels, "quality", labelled).withColumn("for_text", none).withColumn("for_about", none))
+    others = own.where(F.col("doc_id").isNotNull()).join(labels.select("doc_id"), "doc_id", "left_anti")
+    models = trained(rated, fit_views)
+    for _ in range(ROUNDS if models else 0):
+        # At most four times ``most`` ids, so their broadcast is bounded.
+        chosen = stored(pseudo_labels(spark, models, others, most).withColumnRenamed("doc_id", "_id"), "pseudo-labels")
+        taught = (own.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+                  .select(*own.columns, F.lit(None).cast("int").alias("label"), "for_text", "for_about"))
+        models = trained(rated.unionByName(taught), fit_views)
+    return models
+
+
+def view_probabilities(spark: SparkSession, models, text: Column, lang: Column, source: Column) -> Column:
+    """Struct of the probabilities of good quality by content and by metadata of a whole document."""
     shared = spark.sparkContext.broadcast(models)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        learned = shared.value
-        tables = [m.dense() for m in learned] if learned else None
+    @F.pandas_udf("content DOUBLE, about DOUBLE")
+    def score(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        tables = [m.dense() for m in shared.value]
         for texts, langs, sources in batches:
-            if learned is None:
-                yield pd.Series(np.ones(len(texts)))
-                continue
             content, about = np.zeros(len(texts)), np.zeros(len(texts))
             for k, (value, lang_, source_) in enumerate(zip(texts, langs, sources)):
                 data = encoded(value)
@@ -127,8 +133,22 @@ def quality_score(spark: SparkSession, models, text: Column, lang: Column, sourc
                 about[k] = tables[1][metadata_buckets(data, words, lang_, source_)].sum()
                 if words:
                     content[k] = 100.0 * tables[0][ngram_buckets(data, word_codes(words))].mean()
-            odds = [np.log(p / (1 - p)) for p in
-                    (np.clip(m.probability(x), 1e-9, 1 - 1e-9) for m, x in zip(learned, (content, about)))]
-            yield pd.Series(linear.sigmoid((odds[0] + odds[1]) / 2))
+            yield pd.DataFrame({"content": shared.value[0].probability(content), "about": shared.value[1].probability(about)})
 
     return score(text, lang, source)
+
+
+def quality_score(spark: SparkSession, models, text: Column, lang: Column, source: Column) -> Column:
+    """Probability of good quality from both views of a whole document: the mean of their log-odds.
+
+    Null and empty texts are judged by their metadata; without a model every score is 1.
+    """
+    if models is None:
+        return F.lit(1.0)
+    p = view_probabilities(spark, models, text, lang, source)
+
+    def odds(view: str) -> Column:
+        sure = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), p.getField(view)))
+        return F.log(sure / (1 - sure))
+
+    return 1 / (1 + F.exp(-(odds("content") + odds("about")) / 2))

@@ -152,16 +152,17 @@ def source_audit(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top: i
     terms = counts.where(F.col("term").isNotNull())
     vocabulary = (terms.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("_docs"))
                   .where(F.col("_docs") >= least_documents).drop("_docs"))
-    size = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("lang_n").alias("lang_total"))
-    used = terms.select("lang", "source", "term", "n").join(vocabulary, ["lang", "term"])
+    used = stored(terms.select("lang", "source", "term", "n").join(vocabulary, ["lang", "term"]), "source-terms")
+    size = (used.groupBy("lang", "term").agg(F.first("lang_n").alias("lang_n"))
+            .groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("lang_n").alias("lang_total")))
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (counts.where(F.col("term").isNull()).select("lang", "source")
               .join(size, "lang", "left").join(totals, ["lang", "source"], "left")
               .na.fill(0, ["n_terms", "lang_total", "total"]))
     groups = stored(groups.withColumn("p_none", F.when(F.col("n_terms") > 0, probability(F.lit(0), F.col("total"), F.col("n_terms"))).otherwise(0)), "source-groups")
-    kept = stored(used.join(groups, ["lang", "source"]).select(
+    kept = used.join(groups, ["lang", "source"]).select(
         "lang", "source", "term", "n", "lang_n", probability(F.col("n"), F.col("total"), F.col("n_terms")).alias("p"),
-        probability(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("lang_p")), "source-terms")
+        probability(F.col("lang_n"), F.col("lang_total"), F.col("n_terms")).alias("lang_p"))
     farthest = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = source_distances(kept, groups).withColumn("rank", F.row_number().over(farthest))
     columns = ["lang", "source", "part", "item", "value", "rank"]
