@@ -40,3 +40,14 @@ def new_plays_guard(candidates: DataFrame, songplays: DataFrame) -> DataFrame:
     """Fact guard by play identity: skip candidates whose (user, time, session) is stored."""
     stored = songplays.select("user_id", "start_time", "session_id").distinct()
     return candidates.join(stored, ["user_id", "start_time", "session_id"], "left_anti")
+
+
+def compared(rows: DataFrame, stored: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows that ``stored`` lacks ("left_anti") or holds ("left_semi") by the values in ``columns``; nulls are equal."""
+    same = [F.col(f"_new.{c}").eqNullSafe(F.col(f"_old.{c}")) for c in columns]
+    return rows.alias("_new").join(stored.select(*columns).alias("_old"), same, how)
+
+
+def lacking(rows: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows that ``stored`` does not hold yet."""
+    return compared(rows, stored, columns, "left_anti")

@@ -67,6 +67,18 @@ def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return matched.select(*SONGPLAY_COLUMNS).distinct()
 
 
+def unmatched_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Distinct plays whose song and artist no catalogue row has, with what a fact row needs.
+
+    Plays without a song or artist are left out: no later song can match them.
+    """
+    plays = play_events(events).select(
+        "song", "artist", start_time("ts").alias("start_time"), "user_id", "level", "session_id",
+        "location", "user_agent").dropna(subset=["song", "artist"]).distinct()
+    known = catalogue.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
+    return plays.join(known, ["song", "artist"], "left_anti")
+
+
 def build_songplays(events: DataFrame, catalogue: DataFrame, existing: DataFrame | None = None,
                     mode: str = "incremental") -> DataFrame:
     """Fact rows to append to ``songplays`` (ids are added by the writer)."""

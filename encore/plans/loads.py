@@ -11,16 +11,18 @@ Two load modes differ only on a filled warehouse:
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.plans.staging import StagingRun
+from encore.plans.star import audience, top_counted_songs
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENT_COLUMNS, STAR_ORDER
-from encore.session import ensure_checkpoint_dir, new_run_dir, read_if_present
-from encore.sources.json_lines import parse_log_lines, read_path_map
-from encore.sources.tables import listen_log, log_jsonpaths, log_lines, song_catalogue
+from encore.session import ensure_checkpoint_dir, new_run_dir
+from encore.sources.json_lines import read_path_map
+from encore.sources.tables import listen_log, log_jsonpaths, log_lines, song_catalogue, song_files
 
 BATCH_CUTOFF = "2024-10-16 00:00:00"
 
@@ -31,25 +33,25 @@ def split_batches(log: DataFrame, cutoff: str = BATCH_CUTOFF) -> tuple[DataFrame
     return log.where(first), log.where(~first)
 
 
-def two_loads(spark: SparkSession, source_dir: str, mode: str) -> DataFrame:
-    """Load batch 1 into an empty warehouse, then batch 2 on top; counts of all tables."""
+def twice_loaded(spark: SparkSession, source_dir: str, mode: str) -> Warehouse:
+    """A warehouse with batch 1 loaded into it, then batch 2 on top."""
     log = listen_log(spark, source_dir, STAGING_EVENT_COLUMNS + ["landed_at"])
     songs = song_catalogue(spark, source_dir)
     batch1, batch2 = split_batches(log)
     wh = Warehouse(spark).reset()
     wh.run(batch1.select(*STAGING_EVENT_COLUMNS), songs, mode)
     wh.run(batch2.select(*STAGING_EVENT_COLUMNS), songs, mode)
-    return wh.counts()
+    return wh
 
 
 def reload_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two loads with the listener-only guards: blocked users and repeated time rows."""
-    return two_loads(spark, source_dir, "as_written")
+    return twice_loaded(spark, source_dir, "as_written").counts()
 
 
 def reload_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two loads adding only new plays, users, songs, artists and times."""
-    return two_loads(spark, source_dir, "incremental")
+    return twice_loaded(spark, source_dir, "incremental").counts()
 
 
 def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,68 +63,39 @@ def resume_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.counts().where(F.col("table_name").isin(STAR_ORDER))
 
 
-# --------------------------------------------------------------------------- file ledger
+# --------------------------------------------------------------------------- files, each once
 class LedgeredLogLoader:
-    """Stage log files once each, keeping a ledger of loaded files.
-
-    Every run takes files not yet in the ledger (in landed_at order, optionally at
-    most ``max_files``), stages all lines of those files together and writes three
-    things into folders named by a fresh batch id: staged rows, rejected lines and
-    the ledger entries. The ledger entry is written last; a batch counts only once
-    its ledger folder is committed, so a run stopped anywhere leaves at most an
-    orphan batch that readers ignore and the next run redoes.
+    """Stage log files once each, with a ledger of loaded files in the warehouse.
+
+    Every run takes files that the ledger lacks (in landed_at order, optionally at most
+    ``max_files``) and stages all their lines together. Staged rows, rejected lines and
+    ledger entries take effect at once, so a run stopped anywhere has loaded its files
+    completely or not at all, and the next run redoes them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = root or new_run_dir(spark, "log-ledger")
         ensure_checkpoint_dir(spark)
-
-    def _read(self, part: str, schema: str) -> DataFrame:
-        return read_if_present(self.spark, f"{self.root}/{part}", schema)
+        self.staging = StagingRun(Warehouse(spark, root).open())
 
     def ledger(self) -> DataFrame:
-        return self._read("ledger", "src_file STRING, landed_at TIMESTAMP_NTZ, n_staged BIGINT, "
-                                    "n_rejected BIGINT, batch STRING")
+        return self.staging.warehouse.table("loaded_files").drop("feed")
 
     def staged(self) -> DataFrame:
-        """Staged events of committed batches."""
-        rows = self._read("staging", "event_id BIGINT, batch STRING")
-        return rows.join(self.ledger().select("batch").distinct(), "batch", "left_semi").drop("batch")
+        return self.staging.warehouse.table("staging_events")
 
     def quarantined(self) -> DataFrame:
-        rows = self._read("quarantine", "src_file STRING, line_no INT, reason STRING, line STRING, batch STRING")
-        return rows.join(self.ledger().select("batch").distinct(), "batch", "left_semi").drop("batch")
+        return self.staging.quarantine("log_lines")
 
     def run(self, lines: DataFrame, paths, max_files: int | None = None) -> int:
         """Stage the next files; returns how many files were loaded (0 when up to date)."""
-        done = self.ledger().select("src_file")
-        files = (lines.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
-                 .join(done, "src_file", "left_anti"))
+        files = self.staging.unloaded(lines.groupBy("src_file").agg(F.min("landed_at").alias("landed_at")), "log_lines")
         if max_files is not None:
             files = files.orderBy("landed_at", "src_file").limit(max_files)
         files = files.checkpoint()
-        if files.isEmpty():
-            return 0
-        batch = uuid.uuid4().hex[:12]
-        todo = lines.join(files.select("src_file"), "src_file", "left_semi")
-        parsed = parse_log_lines(todo, paths).checkpoint()
-        start = self.staged().agg(F.max("event_id")).first()[0]
-        start = 0 if start is None else int(start) + 1
-        good = parsed.where(F.col("reason").isNull()).select(*STAGING_EVENT_COLUMNS)
-        (good.select((F.monotonically_increasing_id() + F.lit(start)).alias("event_id"), "*")
-         .write.parquet(f"{self.root}/staging/batch={batch}"))
-        (parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line")
-         .write.parquet(f"{self.root}/quarantine/batch={batch}"))
-        per_file = parsed.groupBy("src_file").agg(
-            F.count_if(F.col("reason").isNull()).alias("n_staged"),
-            F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
-        entries = (files.join(per_file, "src_file", "left")
-                   .select("src_file", "landed_at",
-                           F.coalesce("n_staged", F.lit(0)).cast("long").alias("n_staged"),
-                           F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected")))
-        entries.write.parquet(f"{self.root}/ledger/batch={batch}")
-        return files.count()
+        n_files = files.count()
+        if n_files:
+            self.staging.stage_events(lines.join(files.select("src_file"), "src_file", "left_semi"), paths)
+        return n_files
 
 
 def incremental_load_new_files(spark: SparkSession, source_dir: str, steps: int = 3) -> DataFrame:
@@ -137,7 +110,89 @@ def incremental_load_new_files(spark: SparkSession, source_dir: str, steps: int
     per_run = max(1, -(-n_files // steps))
     while loader.run(lines, paths, per_run):
         pass
-    return loader.ledger().drop("batch")
+    return loader.ledger()
+
+
+def load_landed_files(spark: SparkSession, root: str, lines: DataFrame, paths, files: DataFrame,
+                      catalogue: DataFrame | None = None) -> Warehouse:
+    """Load what has landed into the warehouse stored at ``root`` and bring its star tables up to date.
+
+    Everything about earlier runs is read from the stored files. Log lines and song files that
+    the ledger has are skipped; ``catalogue`` is staged by the first run only. A run that
+    stopped anywhere is finished by the next one, and repeating a finished run changes nothing.
+    """
+    ensure_checkpoint_dir(spark)
+    run = StagingRun(Warehouse(spark, root).open())
+    if catalogue is not None and not run.warehouse.added("catalogue", "staging_songs"):
+        run.warehouse.append("staging_songs", catalogue, "catalogue")
+    lines, files = run.unloaded(lines, "log_lines"), run.unloaded(files, "song_files")
+    if not lines.isEmpty():
+        run.stage_events(lines, paths)
+    if not files.isEmpty():
+        run.stage_songs(files)
+    run.warehouse.resume()
+    return run.warehouse
+
+
+def months_landed(*tables: DataFrame) -> list[dt.date]:
+    """First days of the months in which any row landed: a list as short as the time span."""
+    month = F.trunc(F.to_date("landed_at"), "month").alias("month")
+    return sorted({r["month"] for table in tables for r in table.select(month).distinct().collect()})
+
+
+def landed_in(table: DataFrame, month: dt.date) -> DataFrame:
+    start = F.lit(month).cast("timestamp_ntz")
+    return table.where((F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 MONTH")))
+
+
+def monthly_loads_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load each month's newly landed raw files into one stored warehouse; its row counts after every run."""
+    lines, files = log_lines(spark, source_dir), song_files(spark, source_dir)
+    paths, root = read_path_map(log_jsonpaths(spark, source_dir)), new_run_dir(spark, "monthly")
+    counts = []
+    for month in months_landed(lines, files):
+        wh = load_landed_files(spark, root, landed_in(lines, month), paths, landed_in(files, month), song_catalogue(spark, source_dir))
+        counts += [(month, r["table_name"], r["n_rows"]) for r in wh.counts().collect()]
+    return spark.createDataFrame(counts, "load_month DATE, table_name STRING, n_rows BIGINT")
+
+
+# --------------------------------------------------------------------------- reports kept current
+def load_with_reports(warehouse: Warehouse, month: dt.date, events: DataFrame, songs: DataFrame | None) -> None:
+    """Load one month and store both reports as they stand after it.
+
+    Plays are counted per song for this load's fact rows alone and added to the counts that
+    earlier loads stored, whose plays are not read again.
+    """
+    note = f"load {month}"
+    warehouse.run(events, songs, note=note)
+    new_plays = warehouse.rows("songplays", warehouse.added(note, "songplays"))
+    counted = [("song_play_counts", part) for part in warehouse.added(note, "song_play_counts")]
+    counts = new_plays.groupBy("song_id", "artist_id").agg(F.count("song_id").alias("plays"))
+    warehouse.commit([("song_play_counts", warehouse.write("song_play_counts", counts))], counted, note)
+    top = top_counted_songs(warehouse.table("song_play_counts"), warehouse.table("songs"), warehouse.table("artists"))
+    none = F.lit(None).cast("string")
+    reports = (audience(warehouse.table("users"))
+               .select(F.lit("audience").alias("report"), "gender", "level", none.alias("song_id"), none.alias("title"),
+                       none.alias("artist"), F.col("count").alias("n"))
+               .unionByName(top.select(F.lit("top_songs").alias("report"), none.alias("gender"), none.alias("level"),
+                                       "song_id", "title", "artist", F.col("n_plays").alias("n"))))
+    before = [("load_reports", part) for part in warehouse.added(note, "load_reports")]
+    warehouse.commit([("load_reports", warehouse.write("load_reports", reports.withColumn("load_month", F.lit(month))))], before, note)
+
+
+def take_back_load(warehouse: Warehouse, month: dt.date) -> None:
+    """Undo the latest load: its staged rows, star rows, counts and reports go in one step."""
+    warehouse.take_back(f"load {month}")
+
+
+def reports_after_each_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audience and top songs after each month's load."""
+    log, songs = listen_log(spark, source_dir, STAGING_EVENT_COLUMNS + ["landed_at"]), song_catalogue(spark, source_dir)
+    wh = Warehouse(spark).reset()
+    for month in months_landed(log):
+        load_with_reports(wh, month, landed_in(log, month).select(*STAGING_EVENT_COLUMNS), songs)
+        songs = None  # staged once, with the first load
+    return wh.table("load_reports")
 
 
 # --------------------------------------------------------------------------- export
@@ -228,3 +283,26 @@ WITH sp AS ({_CANDIDATES.format(log="listen_log")})
 SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(month(start_time) AS INTEGER) AS month, count(*) AS n_rows
 FROM sp GROUP BY 1, 2
 """
+
+# Expected result in SQL: both reports after each month's load. A play or listener is added by the
+# first load that brings it, so later variants of the same play or listener are not.
+REPORTS_AFTER_EACH_LOAD_SQL = """
+WITH log AS (SELECT *, CAST(date_trunc('month', landed_at) AS DATE) AS m FROM listen_log),
+months AS (SELECT DISTINCT m AS load_month FROM log),
+u AS (SELECT DISTINCT user_id, first_name, last_name, gender, level, m FROM log WHERE page = 'NextSong'),
+users AS (SELECT * FROM u WHERE m = (SELECT min(m) FROM u f WHERE f.user_id = u.user_id)),
+cand AS (
+  SELECT DISTINCT make_timestamp((e.ts - (e.ts % 1000 + 1000) % 1000) * 1000) AS start_time,
+         e.user_id, e.level, c.song_id, c.artist_id, e.session_id, e.location, e.user_agent, e.m
+  FROM log e JOIN song_catalogue c ON e.song = c.title AND e.artist = c.artist_name WHERE e.page = 'NextSong'),
+sp AS (SELECT * FROM cand QUALIFY m = min(m) OVER (PARTITION BY user_id, start_time, session_id)),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalogue),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location, artist_latitude, artist_longitude FROM song_catalogue),
+top AS (
+  SELECT load_month, s.song_id, s.title, a.name AS artist, count(*) AS n
+  FROM months JOIN sp ON sp.m <= load_month JOIN songs s ON s.song_id = sp.song_id JOIN artists a ON a.artist_id = sp.artist_id
+  GROUP BY load_month, s.song_id, s.title, a.name QUALIFY row_number() OVER (PARTITION BY load_month ORDER BY count(*) DESC, s.song_id, s.title, a.name) <= 5)
+SELECT load_month, 'audience' AS report, gender, level, NULL AS song_id, NULL AS title, NULL AS artist, count(user_id) AS n
+FROM months JOIN users ON users.m <= load_month GROUP BY ALL
+UNION ALL SELECT load_month, 'top_songs', NULL, NULL, song_id, title, artist, n FROM top
+"""

@@ -1,7 +1,7 @@
 """Staging jobs: load raw JSON Lines feeds into typed staging tables.
 
-Good lines are appended to the warehouse's staging tables; rejected lines are written
-to a quarantine table (src_file, line_no, reason, line) so they can be fixed and
+Good lines are appended to the warehouse's staging tables; rejected lines go to its table
+``rejected_lines`` (feed, src_file, line_no, reason, line) so they can be fixed and
 replayed. In strict mode the first rejected line fails the job, which then appends
 nothing, matching a bulk load with no error tolerance.
 """
@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.operators.star import build_songs
 from encore.plans.warehouse import Warehouse
 from encore.schemas import STAGING_EVENT_COLUMNS, STAGING_SONG_COLUMNS
-from encore.session import ensure_checkpoint_dir, new_run_dir, read_if_present
+from encore.session import ensure_checkpoint_dir
 from encore.sources.json_lines import (fail_on_rejects, parse_log_lines, parse_song_files,
                                        parsed_object, read_path_map)
 from encore.sources.tables import log_jsonpaths, log_lines, song_catalogue, song_files
@@ -22,31 +23,45 @@ QUARANTINE_COLUMNS = ["src_file", "line_no", "reason", "line"]
 
 
 class StagingRun:
-    """One staging load into a warehouse, with its quarantine folder."""
+    """Staging loads into a warehouse, with the lines they set aside and the files they have read.
 
-    def __init__(self, warehouse: Warehouse, quarantine_dir: str | None = None):
+    Staged rows, rejected lines and the list of files are committed together, so a file is
+    either loaded with all of its lines or not at all.
+    """
+
+    def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.quarantine_dir = quarantine_dir or f"{warehouse.root}/quarantine"
 
-    def _load(self, parsed: DataFrame, table: str, columns, strict: bool, label: str) -> None:
+    def _load(self, source: DataFrame, parsed: DataFrame, table: str, columns, strict: bool, feed: str, note: str) -> None:
         if strict:
             # One job checks every line and appends; any reject aborts it before commit.
-            self.warehouse.append(table, fail_on_rejects(parsed, label).select(*columns))
+            self.warehouse.append(table, fail_on_rejects(parsed, feed).select(*columns), note)
             return
-        parsed = parsed.checkpoint()  # parse once; both outputs read the same rows
-        self.warehouse.append(table, parsed.where(F.col("reason").isNull()).select(*columns))
-        (parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-         .write.mode("append").parquet(f"{self.quarantine_dir}/{label}"))
+        parsed = parsed.checkpoint()  # parse once; all outputs read the same rows
+        feed_name = F.lit(feed).alias("feed")
+        landed = F.min("landed_at") if "landed_at" in source.columns else F.lit(None).cast("timestamp_ntz")
+        per_file = parsed.groupBy("src_file").agg(F.count_if(F.col("reason").isNull()).alias("n_staged"),
+                                                  F.count_if(F.col("reason").isNotNull()).alias("n_rejected"))
+        # Files without a line to stage are read too.
+        files = (source.groupBy("src_file").agg(landed.alias("landed_at")).join(per_file, "src_file", "left")
+                 .na.fill(0, ["n_staged", "n_rejected"]).withColumn("feed", feed_name))
+        rejected = parsed.where(F.col("reason").isNotNull()).select(feed_name, *QUARANTINE_COLUMNS)
+        outputs = {table: parsed.where(F.col("reason").isNull()).select(*columns), "rejected_lines": rejected, "loaded_files": files}
+        self.warehouse.commit([(name, self.warehouse.write(name, rows)) for name, rows in outputs.items()], note=note)
 
-    def stage_events(self, lines: DataFrame, paths, strict: bool = False) -> None:
-        self._load(parse_log_lines(lines, paths), "staging_events", STAGING_EVENT_COLUMNS, strict, "log_lines")
+    def stage_events(self, lines: DataFrame, paths, strict: bool = False, note: str = "") -> None:
+        self._load(lines, parse_log_lines(lines, paths), "staging_events", STAGING_EVENT_COLUMNS, strict, "log_lines", note)
 
-    def stage_songs(self, files: DataFrame, strict: bool = False) -> None:
-        self._load(parse_song_files(files), "staging_songs", STAGING_SONG_COLUMNS, strict, "song_files")
+    def stage_songs(self, files: DataFrame, strict: bool = False, note: str = "") -> None:
+        self._load(files, parse_song_files(files), "staging_songs", STAGING_SONG_COLUMNS, strict, "song_files", note)
 
-    def quarantine(self, label: str) -> DataFrame:
-        return read_if_present(self.warehouse.spark, f"{self.quarantine_dir}/{label}",
-                               "src_file STRING, line_no INT, reason STRING, line STRING")
+    def quarantine(self, feed: str) -> DataFrame:
+        return self.warehouse.table("rejected_lines").where(F.col("feed") == feed).drop("feed")
+
+    def unloaded(self, rows: DataFrame, feed: str) -> DataFrame:
+        """Rows of files that no committed load has read."""
+        done = self.warehouse.table("loaded_files").where(F.col("feed") == feed).select("src_file").distinct()
+        return rows.join(done, "src_file", "left_anti")
 
 
 def stage_log_lines(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
@@ -100,11 +115,9 @@ def log_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return key_profile(log_lines(spark, source_dir))
 
 
-def _delivered_songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    parsed = parse_song_files(song_files(spark, source_dir))
-    good = parsed.where(F.col("reason").isNull())
-    return good.where(F.col("song_id").isNotNull() & F.col("title").isNotNull() & F.col("artist_id").isNotNull()
-                      & F.col("year").isNotNull() & F.col("duration").isNotNull())
+def complete_songs(parsed: DataFrame) -> DataFrame:
+    """Staged song rows that have every column the songs table requires."""
+    return parsed.where(F.col("reason").isNull()).dropna(subset=SONG_TUPLE)
 
 
 SONG_TUPLE = ["song_id", "title", "artist_id", "year", "duration"]
@@ -124,7 +137,7 @@ def delivery_diff(delivered: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def song_delivery_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Classify every delivered song version against the current catalogue."""
-    return delivery_diff(_delivered_songs(spark, source_dir), song_catalogue(spark, source_dir))
+    return delivery_diff(complete_songs(parse_song_files(song_files(spark, source_dir))), song_catalogue(spark, source_dir))
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
@@ -144,24 +157,15 @@ def merge_songs(songs: DataFrame, delivered: DataFrame) -> DataFrame:
 def songs_merge_new_releases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert delivered song files into the stored songs dimension.
 
-    The merged table is first written to a side folder, then the stored table is
-    overwritten from it, so no job reads and overwrites the same files.
+    The merged rows are written beside the stored ones, then the table switches to them.
     """
-    from encore.operators.star import build_songs
     ensure_checkpoint_dir(spark)
     wh = Warehouse(spark).reset()
     wh.append("songs", build_songs(song_catalogue(spark, source_dir)))
-    run = StagingRun(wh)
     parsed = parse_song_files(song_files(spark, source_dir)).checkpoint()
-    (parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-     .write.mode("append").parquet(f"{run.quarantine_dir}/song_files"))
-    good = parsed.where(F.col("reason").isNull())
-    delivered = good.where(F.col("song_id").isNotNull() & F.col("title").isNotNull()
-                           & F.col("artist_id").isNotNull() & F.col("year").isNotNull()
-                           & F.col("duration").isNotNull())
-    side = new_run_dir(spark, "songs-merge")
-    merge_songs(wh.table("songs"), delivered).write.parquet(side)
-    spark.read.parquet(side).select(*SONG_TUPLE).write.insertInto(wh.qualified("songs"), overwrite=True)
+    rejected = parsed.where(F.col("reason").isNotNull())
+    wh.append("rejected_lines", rejected.select(F.lit("song_files").alias("feed"), *QUARANTINE_COLUMNS))
+    wh.replace("songs", merge_songs(wh.table("songs"), complete_songs(parsed)))
     return wh.table("songs")
 
 
@@ -183,9 +187,9 @@ def stage_from_folders(spark: SparkSession, warehouse: Warehouse, log_path: str,
                        song_path: str, strict: bool = False) -> StagingRun:
     """Stage every log file under ``log_path`` (through the JSONPaths file), then every
     song file under ``song_path``; folders may nest to any depth."""
-    from encore.sources.json_files import json_lines_from_files, path_map_from_file, song_files_from_folder
+    from encore.sources.json_files import json_lines_from_files, path_map_from_file
     ensure_checkpoint_dir(spark)
     run = StagingRun(warehouse)
     run.stage_events(json_lines_from_files(spark, log_path), path_map_from_file(spark, jsonpaths_file), strict)
-    run.stage_songs(song_files_from_folder(spark, song_path), strict)
+    run.stage_songs(json_lines_from_files(spark, song_path), strict)
     return run

@@ -168,6 +168,11 @@ def top_songs_report(songplays_df: DataFrame, songs: DataFrame, artists: DataFra
     """The k most played (song_id, title, artist) groups; ties by song_id, title, artist."""
     # Count first: the joins then see a row per song, not per play.
     counts = songplays_df.groupBy("song_id", "artist_id").agg(F.count("song_id").alias("plays"))
+    return top_counted_songs(counts, songs, artists, k)
+
+
+def top_counted_songs(counts: DataFrame, songs: DataFrame, artists: DataFrame, k: int = 5) -> DataFrame:
+    """The same from plays counted per song_id and artist_id, in one row or several."""
     grouped = (counts.join(songs.select("song_id", "title"), "song_id")
                .join(artists.select("artist_id", "name"), "artist_id")
                .groupBy("song_id", "title", F.col("name").alias("artist")).agg(F.sum("plays").alias("n_plays")))

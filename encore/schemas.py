@@ -118,6 +118,8 @@ class TableSpec:
     bucket_by: str | None = None
     sort_by: str | None = None
     required: tuple = field(default=())
+    #: Rows arrive nearly sorted, so ordering them inside each task is enough.
+    arrives_sorted: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -130,7 +132,7 @@ def _required(schema: T.StructType) -> tuple:
 
 STAR_SPECS = {
     "staging_events": TableSpec("staging_events", STAGING_EVENTS, id_column="event_id",
-                                sort_by="ts", required=_required(STAGING_EVENTS)),
+                                sort_by="ts", required=_required(STAGING_EVENTS), arrives_sorted=True),
     "staging_songs": TableSpec("staging_songs", STAGING_SONGS),
     "songplays": TableSpec("songplays", SONGPLAYS, id_column="songplay_id", bucket_by="song_id",
                            sort_by="start_time", required=_required(SONGPLAYS)),
@@ -140,6 +142,27 @@ STAR_SPECS = {
     "time": TableSpec("time", TIME, sort_by="start_time", required=_required(TIME)),
 }
 
+# What loads keep beside the seven tables: lines set aside, files read, plays that found no song
+# in the catalogue, plays per song that a load added, and the reports after each load.
+SIDE_SPECS = {
+    "rejected_lines": TableSpec("rejected_lines", struct([
+        ("feed", T.StringType()), ("src_file", T.StringType()), ("line_no", T.IntegerType()),
+        ("reason", T.StringType()), ("line", T.StringType())])),
+    "loaded_files": TableSpec("loaded_files", struct([
+        ("feed", T.StringType()), ("src_file", T.StringType()), ("landed_at", T.TimestampNTZType()),
+        ("n_staged", T.LongType()), ("n_rejected", T.LongType())])),
+    "missed_plays": TableSpec("missed_plays", struct([
+        ("song", T.StringType()), ("artist", T.StringType()), ("start_time", T.TimestampNTZType()),
+        ("user_id", T.IntegerType()), ("level", T.StringType()), ("session_id", T.IntegerType()),
+        ("location", T.StringType()), ("user_agent", T.StringType())]), sort_by="song"),
+    "song_play_counts": TableSpec("song_play_counts", struct([
+        ("song_id", T.StringType()), ("artist_id", T.StringType()), ("plays", T.LongType())])),
+    "load_reports": TableSpec("load_reports", struct([
+        ("load_month", T.DateType()), ("report", T.StringType()), ("gender", T.StringType()), ("level", T.StringType()),
+        ("song_id", T.StringType()), ("title", T.StringType()), ("artist", T.StringType()), ("n", T.LongType())])),
+}
+TABLE_SPECS = STAR_SPECS | SIDE_SPECS
+
 # Load order of the warehouse: staging first, then the fact, then the dimensions.
 TABLE_ORDER = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
 STAR_ORDER = ["songplays", "users", "songs", "artists", "time"]

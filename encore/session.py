@@ -36,6 +36,25 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that this process has written, the only ones it may delete.
+_written: set[str] = set()
+
+
+def remember_folder(path: str) -> None:
+    """Note a folder that this process writes, so ``delete_folder`` may remove it later."""
+    _written.add(path.rstrip("/"))
+
+
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process wrote it; False leaves it to whoever keeps the storage."""
+    if path.rstrip("/") not in _written:
+        return False
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _written.discard(path.rstrip("/"))
+    return True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared root (for ``DataFrame.checkpoint``)."""
     sc = spark.sparkContext

@@ -41,17 +41,19 @@ def variant_path(json_path: str) -> tuple[str, str]:
     raise ValueError(f"unsupported JSON path: {json_path}")
 
 
-def _top_level_number(key: str, depth: int = 4) -> str:
-    """Pattern whose first group is the number that an object's own ``key`` holds.
+def _top_level_values(key: str, depth: int = 4) -> str:
+    """Pattern that finds, one after another, the values that an object's own ``key`` holds.
 
-    It steps over whole members from the start of the object, so the same key inside a
-    nested value (up to ``depth`` levels) or inside a string is never taken for it.
+    It steps over whole members, starting at the object's first one or after the last value
+    found, so the same key inside a nested value (up to ``depth`` levels) or inside a string
+    is never taken for it. No step looks back, so the number of members does not matter.
     """
-    nested = r"[{\[](?:[^\"{}\[\]]|" + _STRING + r")*+[}\]]"
+    nested = r"[{\[](?:[^\"{}\[\]]++|" + _STRING + r")*+[}\]]"
     for _ in range(depth - 1):
-        nested = r"[{\[](?:[^\"{}\[\]]|" + _STRING + "|" + nested + r")*+[}\]]"
-    member = rf"\s*{_STRING}\s*:\s*(?:{_STRING}|{nested}|[^\"{{}}\[\],]++)\s*,"
-    return rf'^\s*\{{(?:{member})*\s*"{re.escape(key)}"\s*:\s*({_NUMBER})\s*[,}}]'
+        nested = r"[{\[](?:[^\"{}\[\]]++|" + _STRING + "|" + nested + r")*+[}\]]"
+    value = rf"(?:{_STRING}|{nested}|[^\"{{}}\[\],]++)"
+    own = rf'\s*+"{re.escape(key)}"\s*+:\s*+'
+    return rf"(?:^\s*+\{{|\G(?<!^)\s*+,)(?:(?!{own})\s*+{_STRING}\s*+:\s*+{value}\s*+,)*+{own}({value})"
 
 
 def _blank(line: Column) -> Column:
@@ -79,8 +81,9 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(value, is_bad) of a bound value given as text; "" and null give null."""
     trimmed = F.trim(text, F.lit(" \t\r\n"))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        # A whole number written with a zero fraction (10.0) is not a fraction.
-        trimmed = F.regexp_replace(trimmed, r"^(-?[0-9]+)\.0+$", "$1")
+        # A whole number may be written with a zero fraction (10.0) or an exponent (1.5E3).
+        exact = F.when(trimmed.rlike(f"^{_NUMBER}$") & trimmed.rlike("[.eE]"), trimmed.try_cast("decimal(38,18)"))
+        trimmed = F.when(exact == F.floor(exact), F.floor(exact).cast("string")).otherwise(trimmed)
     present = text.isNotNull() & (trimmed != "")
     value = F.when(present & trimmed.rlike(f"^{_NUMBER}$"), trimmed.try_cast(dtype))
     return value.cast(dtype), present & value.isNull()
@@ -112,7 +115,8 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
         if isinstance(dtype, T.StringType):
             own = F.try_variant_get("__obj", path, "variant")
             number = text.rlike(r"^-?[0-9]") & F.schema_of_variant(own).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-            spelled = F.nullif(F.regexp_extract(line, _top_level_number(key), 1), F.lit(""))
+            found = F.regexp_extract_all(line, F.lit(_top_level_values(key)), F.lit(1))
+            spelled = F.trim(F.try_element_at(found, F.lit(-1)), F.lit(" \t\r\n"))  # a repeated key: the last value counts
             value = F.when(number, F.coalesce(spelled, text)).otherwise(text)
             bad = F.lit(False)
         else:
@@ -163,8 +167,12 @@ def song_file_lines(song_files: DataFrame) -> DataFrame:
 
 
 def parse_song_files(song_files: DataFrame) -> DataFrame:
-    """Song-file lines with reason and the 10 staged catalogue columns."""
-    return stage_lines(song_file_lines(song_files), song_bindings())
+    """Song-file lines with reason and the 10 staged catalogue columns.
+
+    ``song_files`` holds whole files (``body``) or, for files of any size, their lines
+    (``line_no`` and ``line``).
+    """
+    return stage_lines(song_files if "line" in song_files.columns else song_file_lines(song_files), song_bindings())
 
 
 def fail_on_rejects(parsed: DataFrame, what: str) -> DataFrame:

@@ -18,12 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.timefns import event_time, instant_to_ntz, ntz_to_instant
-from encore.operators.star import SONGPLAY_COLUMNS, songplay_candidates
 from encore.operators.sessions import gap_session_starts
-from encore.operators.integrity import require_not_null, with_row_id
-from encore.schemas import LOG_COLUMNS, STAGING_EVENT_COLUMNS, STAGING_EVENT_FIELDS, STAR_SPECS
+from encore.schemas import LOG_COLUMNS, STAGING_EVENT_FIELDS
 from encore.session import ensure_checkpoint_dir, read_if_present
-from encore.sources.json_lines import parse_log_lines
 
 LOG_SCHEMA = T.StructType(
     [T.StructField(n, t) for n, t in STAGING_EVENT_FIELDS]
@@ -32,8 +29,6 @@ LINES_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
 
-SONGPLAY_DDL = ("songplay_id BIGINT, start_time TIMESTAMP_NTZ, user_id INT, level STRING, song_id STRING, "
-                "artist_id STRING, session_id INT, location STRING, user_agent STRING")
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType = LOG_SCHEMA,
@@ -53,12 +48,6 @@ def read_batches(spark: SparkSession, root: str, part: str, schema: str) -> Data
     return read_if_present(spark, f"{root}/{part}", schema + ", batch BIGINT")
 
 
-def _next_id(stored: DataFrame, name: str, batch_id: int) -> int:
-    """First free id after those of earlier batches; a replayed batch gets the same one."""
-    last = stored.where(F.col("batch") < batch_id).agg(F.max(name)).first()[0]
-    return 0 if last is None else int(last) + 1
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -206,55 +195,3 @@ def current_sessions(spark: SparkSession, out_root: str) -> DataFrame:
     """Each listener's sessions from the latest batch that wrote them."""
     s = read_batches(spark, out_root, "sessions", SESSIONS_DDL)
     return _latest_per_user(s).drop("batch", "first_ts", "last_ts")
-
-
-# --------------------------------------------------------------------------- songplays
-def songplays_stream(spark: SparkSession, landing: str, catalogue: DataFrame, out_root: str,
-                     files_per_batch: int | None = 1) -> None:
-    """Append new fact rows as log rows land, never adding a stored row again.
-
-    Each batch builds candidate fact rows against the fixed catalogue and keeps those
-    no earlier batch stored (all eight columns equal, nulls equal).
-    """
-    rows = read_landing(spark, landing, files_per_batch=files_per_batch)
-    cat = catalogue.select("title", "artist_name", "song_id", "artist_id")
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        cands = songplay_candidates(df, cat)
-        stored = read_batches(spark, out_root, "songplays", SONGPLAY_DDL).where(F.col("batch") < batch_id)
-        cond = [cands[c].eqNullSafe(stored[c]) for c in SONGPLAY_COLUMNS]
-        new = cands.join(stored, cond, "left_anti")
-        new = require_not_null(with_row_id(new, "songplay_id", _next_id(stored, "songplay_id", batch_id)),
-                               STAR_SPECS["songplays"].required, "songplays")
-        (new.select("songplay_id", *SONGPLAY_COLUMNS)
-         .write.mode("overwrite").parquet(_batch_dir(out_root, "songplays", batch_id)))
-
-    _run(rows.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
-
-
-def streamed_songplays(spark: SparkSession, out_root: str) -> DataFrame:
-    sp = spark.read.option("basePath", f"{out_root}/songplays").parquet(f"{out_root}/songplays")
-    return sp.drop("batch")
-
-
-# --------------------------------------------------------------------------- raw lines
-def stage_lines_stream(spark: SparkSession, landing: str, paths, out_root: str,
-                       files_per_batch: int | None = 1) -> None:
-    """Parse raw log lines as their files land into staged rows and quarantined lines."""
-    lines = read_landing(spark, landing, LINES_SCHEMA, files_per_batch)
-
-    def process(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(df, paths).persist()
-        start = _next_id(read_batches(spark, out_root, "staging", "event_id BIGINT"), "event_id", batch_id)
-        good = parsed.where(F.col("reason").isNull()).select(*STAGING_EVENT_COLUMNS)
-        (with_row_id(good, "event_id", start)
-         .write.mode("overwrite").parquet(_batch_dir(out_root, "staging", batch_id)))
-        (parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line")
-         .write.mode("overwrite").parquet(_batch_dir(out_root, "quarantine", batch_id)))
-        parsed.unpersist()
-
-    _run(lines.writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
-
-
-def streamed_staging(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.option("basePath", f"{out_root}/staging").parquet(f"{out_root}/staging").drop("batch")

@@ -14,7 +14,9 @@ from encore.plans.activity import latest_profile, level_versions, sessionize
 from encore.plans.loads import LedgeredLogLoader
 from encore.plans.staging import merge_songs
 from encore.plans.tiers import LatestUsersTable
+from encore.plans.warehouse import Warehouse
 from encore.streaming import log_streams as ls
+from encore.streaming.star_stream import log_rows_to_songplays
 from tests.builders import catalogue, events
 from tests.test_staging import LINES, PATHS
 
@@ -104,16 +106,16 @@ def test_streams_survive_restart(spark):
     ], landed_at=day + dt.timedelta(days=1))
     _land(spark, first, landing, "a")
     ls.dedup_events(spark, landing, root + "/dedup")
-    ls.songplays_stream(spark, landing, cat, root + "/sp")
+    log_rows_to_songplays(spark, landing, cat, root + "/sp")
     ls.gap_sessions(spark, landing, root + "/sess")
     _land(spark, second, landing, "b")   # restart after more files land
     ls.dedup_events(spark, landing, root + "/dedup")
-    ls.songplays_stream(spark, landing, cat, root + "/sp")
+    log_rows_to_songplays(spark, landing, cat, root + "/sp")
     ls.gap_sessions(spark, landing, root + "/sess")
     ls.dedup_events(spark, landing, root + "/dedup")  # nothing new: no repeats emitted
     both = first.unionByName(second)
     assert ls.deduped_rows(spark, root + "/dedup").count() == both.distinct().count() == 6
-    sp = ls.streamed_songplays(spark, root + "/sp")
+    sp = Warehouse(spark, root + "/sp").open().table("songplays")
     want = build_songplays(both, cat)
     assert sp.count() == want.count() == 5
     assert sp.select("songplay_id").distinct().count() == 5

@@ -25,6 +25,12 @@ from tests.test_staging import PATHS
     ('{"ts":1}] [{"a":1}', "malformed", None, None),
     ('{"ts":1},"w":{"a":1}', "malformed", None, None),
     ('{"ts":1,"ts":2}', None, "ts", 2),
+    ('{"song":"a","song":1.50 , "x":{"song":3}, "song":2.0e1 }', None, "song", "2.0e1"),
+    ('{"ts":1.541990258796E12}', None, "ts", 1541990258796),
+    ('{"ts":"15e-1"}', "bad_value", None, None),
+    ('{"status":1e10}', "bad_value", None, None),
+    ('{"ts":1e400}', "bad_value", None, None),
+    ('{' + ",".join(f'"key{k}":{{"song":{k}}}' for k in range(20_000)) + ',"song":1.50}', None, "song", "1.50"),
 ])
 def test_line(spark, line, reason, column, value):
     row = parse_log_lines(spark.createDataFrame([("f", 1, line)], "src_file STRING, line_no INT, line STRING"), PATHS).first()

@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from encore.plans.warehouse import Warehouse
 from encore.session import new_run_dir
 from encore.streaming import log_streams
+from encore.streaming.star_stream import log_rows_to_songplays
 from tests.builders import catalogue, events
 
 HOUR = 3_600_000
@@ -31,11 +33,11 @@ def test_songplay_ids_are_unique_over_200_partitions(spark):
     try:
         spark.conf.set("spark.sql.shuffle.partitions", "200")
         spark.conf.set("spark.sql.adaptive.enabled", "false")
-        log_streams.songplays_stream(spark, landing, _songs(spark), out)
+        log_rows_to_songplays(spark, landing, _songs(spark), out)
     finally:
         for k, v in keep.items():
             spark.conf.set(k, v)
-    ids = [r["songplay_id"] for r in log_streams.streamed_songplays(spark, out).collect()]
+    ids = [r["songplay_id"] for r in Warehouse(spark, out).open().table("songplays").collect()]
     assert len(ids) == 600 == len(set(ids))
 
 
@@ -43,7 +45,7 @@ def test_null_in_a_required_column_stops_the_songplay_stream(spark):
     landing, out = new_run_dir(spark, "landing"), new_run_dir(spark, "plays")
     _land(spark, landing, events(spark, [{"user_id": None, "ts": 1000, "song": "Home", "artist": "Ann"}]))
     with pytest.raises(PySparkException):
-        log_streams.songplays_stream(spark, landing, _songs(spark), out)
+        log_rows_to_songplays(spark, landing, _songs(spark), out)
 
 
 def test_a_future_dated_play_drops_no_later_play(spark):

@@ -16,7 +16,7 @@ def test_open_registers_stored_tables_and_appends(spark, small):
     assert before["songplays"] > 0
     for name in TABLE_ORDER:
         spark.sql(f"DROP TABLE {first.qualified(name)}")
-    spark.sql(f"DROP DATABASE `{first.database}`")
+    spark.sql(f"DROP DATABASE `{first.database}` CASCADE")
 
     again = Warehouse(spark, root=root).open()
     assert again.buckets == 4

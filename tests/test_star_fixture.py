@@ -106,7 +106,7 @@ def test_resume_leaves_committed_tables_alone(spark, monkeypatch):
     stopped.transform(tables=["songplays", "users"])
     built = []
     append = stopped.append
-    monkeypatch.setattr(stopped, "append", lambda name, rows: (built.append(name), append(name, rows)))
+    monkeypatch.setattr(stopped, "append", lambda name, rows, *note: (built.append(name), append(name, rows, *note)))
     stopped.resume()
     assert built == ["songs", "artists", "time"]
 
