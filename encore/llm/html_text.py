@@ -38,34 +38,43 @@ _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param sou
 #: An opening tag ends an open element of these tags (its end tag may be left out).
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
          "th": ("td", "th"), "option": ("option",)}
+#: Elements that may stand in a page's head; any other one ends it.
+_HEAD_TAGS = frozenset("head title meta link base script style noscript template".split())
+#: Elements that hold text itself: in an article, a name does not make them furniture.
+_TEXT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th caption blockquote pre figcaption".split())
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、]")
 _NAME_PARTS = re.compile(r"[^a-z]+")
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page with their tag paths, link share and article."""
+    """Text blocks of a page with their place in the element tree, link share and article.
+
+    Elements and tag paths are numbered in the order they open, so a parent has a smaller
+    number than its children, and sums over subtrees take one pass from the last to the first.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = []  # tag, whether it or a parent is furniture, number
-        self.elements = 0
+        self.opened = Counter()
+        self.parent, self.path = [0], [0]  # of each element; number 0 is the page
+        self.paths: dict[tuple[int, str], int] = {}
+        self.path_parent, self.in_article = [0], [False]
         self.doubtful: set[int] = set()  # elements that only a name or a form marks as furniture
         self.articles: dict[int, str] = {}
         self.links = 0
         self.text: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self.inside: list[tuple[int, ...]] = []  # the elements around each block
+        self.blocks: list[tuple[int, str, int]] = []  # innermost element, text, characters in links
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(tag for tag, *_ in self.open), text, self.linked))
-            self.inside.append(tuple(number for *_, number in self.open))
+            self.blocks.append((self.open[-1][2] if self.open else 0, text, self.linked))
         self.text, self.linked = [], 0
 
     def _close(self, position: int) -> None:
-        self.end_block()
+        self.opened.subtract(tag for tag, *_ in self.open[position:])
         del self.open[position:]
 
     def handle_starttag(self, tag, attrs):
@@ -73,36 +82,45 @@ class _Blocks(HTMLParser):
             self.links += tag == "a"
             if tag == "br":
                 self.text.append(" ")
-            if not self._named_furniture(tag, attrs):
-                return
-            if tag in _EMPTY_TAGS:
+            # A name says little about a few words inside a sentence.
+            if tag in _EMPTY_TAGS or any(t.strip() for t in self.text) or not self._named_furniture(tag, attrs):
                 return
         self.end_block()
         if tag in _EMPTY_TAGS:
             return
+        if self.opened["head"] and tag not in _HEAD_TAGS:
+            self._close(next(k for k, (name, *_) in enumerate(self.open) if name == "head"))
         ends = _ENDS.get(tag, ("p",))
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in ends:
-                del self.open[k:]
+                self._close(k)
                 break
             if self.open[k][0] not in ("td", "th", "p") or "p" in ends:
                 break
         self.links = 0 if tag != "a" else self.links
-        self.elements += 1
+        above = self.open[-1] if self.open else ("", False, 0)
+        number = len(self.parent)
+        step = (self.path[above[2]], tag)
+        if step not in self.paths:
+            self.paths[step] = len(self.path_parent)
+            self.path_parent.append(step[0])
+            self.in_article.append(self.in_article[step[0]] or tag in _ARTICLE_TAGS)
+        self.parent.append(above[2])
+        self.path.append(self.paths[step])
         if tag in _ARTICLE_TAGS:
-            self.articles[self.elements] = tag
-        elif self._named_furniture(tag, attrs):
-            self.doubtful.add(self.elements)
-        self.open.append((tag, bool(self.open and self.open[-1][1]) or tag in _FURNITURE_TAGS, self.elements))
+            self.articles[number] = tag
+        elif not (tag in _TEXT_TAGS and self.in_article[self.path[number]]) and self._named_furniture(tag, attrs):
+            self.doubtful.add(number)
+        self.opened[tag] += 1
+        self.open.append((tag, above[1] or tag in _FURNITURE_TAGS, number))
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.links = max(self.links - 1, 0)
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                self._close(k)
-                return
-        if tag not in _INLINE_TAGS:
+        if self.opened[tag] > 0:
+            self.end_block()
+            self._close(next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag))
+        elif tag not in _INLINE_TAGS:
             self.end_block()
 
     def handle_data(self, data):
@@ -110,27 +128,32 @@ class _Blocks(HTMLParser):
             self.text.append(data)
             self.linked += len(data) if self.links else 0
 
-    def content(self) -> list[tuple[tuple[str, ...], str, int]]:
-        """The blocks outside doubtful elements, apart from those that hold most of the article.
+    def content(self) -> list[tuple[int, str, int]]:
+        """(tag path, text, characters in links) of blocks outside doubtful elements, apart from those that hold most of the article.
 
         The article is the largest ``article`` element, else ``main``, with a tenth of the
         page's text at least; without one it is the whole page.
         """
-        if not self.doubtful:
-            return self.blocks
-        size = Counter()
-        for (_, text, _), around in zip(self.blocks, self.inside):
-            for number in (0, *around):
-                size[number] += len(text)
+        own = Counter()
+        for element, text, _ in self.blocks:
+            own[element] += len(text)
+        size = self._subtrees(own)
         large = [number for number in self.articles if 10 * size[number] >= size[0]]
         article = max(large, key=lambda number: (self.articles[number] == "article", size[number]), default=0)
-        held = Counter()
-        for (_, text, _), around in zip(self.blocks, self.inside):
-            if not article or article in around:
-                for number in self.doubtful.intersection(around):
-                    held[number] += len(text)
-        out = {number for number in self.doubtful if 2 * held[number] <= size[article]}
-        return [block for block, around in zip(self.blocks, self.inside) if out.isdisjoint(around)]
+        within = [not article]
+        for number, above in enumerate(self.parent[1:], 1):
+            within.append(within[above] or number == article)
+        held = self._subtrees({number: n for number, n in own.items() if within[number]})
+        out = [False]
+        for number, above in enumerate(self.parent[1:], 1):
+            out.append(out[above] or (number in self.doubtful and 2 * held[number] <= size[article]))
+        return [(self.path[element], text, linked) for element, text, linked in self.blocks if not out[element]]
+
+    def _subtrees(self, own) -> list[int]:
+        total = [own.get(number, 0) for number in range(len(self.parent))]
+        for number in range(len(total) - 1, 0, -1):
+            total[self.parent[number]] += total[number]
+        return total
 
     @staticmethod
     def _named_furniture(tag, attrs) -> bool:
@@ -144,15 +167,24 @@ class _Blocks(HTMLParser):
         return False
 
 
-def _distance(a: tuple[str, ...], b: tuple[str, ...]) -> int:
-    """Steps between two tag paths; all paths of one article are siblings at most."""
-    shared = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        shared += 1
-    steps = len(a) + len(b) - 2 * shared
-    return min(steps, 2) if not _ARTICLE_TAGS.isdisjoint(a[:shared]) else steps
+def smoothed(ratio: dict[int, float], page: _Blocks) -> dict[int, float]:
+    """Mean ratio of all paths, each weighted by half for every step in the tree that leads to it.
+
+    Below an article all paths count as its children, so none is more than two steps from
+    another. One pass up the tree and one down give all means in time proportional to its size.
+    """
+    parent = list(page.path_parent)
+    for path in range(1, len(parent)):  # parents come first, so theirs are settled
+        if page.in_article[parent[path]] and page.in_article[parent[parent[path]]]:
+            parent[path] = parent[parent[path]]
+    sums = [[ratio.get(path, 0.0), float(path in ratio)] for path in range(len(parent))]
+    for path in range(len(parent) - 1, 0, -1):
+        for k in range(2):
+            sums[parent[path]][k] += sums[path][k] / 2
+    for path in range(1, len(parent)):
+        for k in range(2):
+            sums[path][k] += (sums[parent[path]][k] - sums[path][k] / 2) / 2
+    return {path: sums[path][0] / sums[path][1] for path in ratio}
 
 
 def main_text(html: str | None) -> str:
@@ -167,7 +199,7 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     blocks = page.content()
-    totals: dict[tuple[str, ...], list[int]] = {}
+    totals: dict[int, list[int]] = {}
     for path, text, linked in blocks:
         total = totals.setdefault(path, [0, 0, 0, 0])
         total[0] += 1
@@ -175,11 +207,9 @@ def main_text(html: str | None) -> str:
         total[2] += len(_PUNCTUATION.findall(text)) if linked < len(text) else 0
         total[3] += len(text)
     ratio = {path: chars / n * (1 + punctuation / n) ** 0.5 for path, (n, chars, punctuation, _) in totals.items()}
-    score = {}
-    for path in ratio:
-        weights = {other: 0.5 ** _distance(path, other) for other in ratio}
-        score[path] = sum(w * ratio[other] for other, w in weights.items()) / sum(weights.values())
-        if _ARTICLE_TAGS.isdisjoint(path):  # lists of links stand beside an article, not in it
+    score = smoothed(ratio, page)
+    for path in score:
+        if not page.in_article[path]:  # lists of links stand beside an article, not in it
             score[path] *= (totals[path][1] / totals[path][3]) ** 2
     least = CONTENT_SHARE * max(score.values(), default=0.0)
     return "\n".join(text for path, text, _ in blocks if score[path] > 0 and score[path] >= least)

@@ -63,7 +63,9 @@ class CrossParser:
         self.pad = self.width - 1
         lengths = {lang: self._gapless(self.codes[p]) for lang, p in points.items()}
         self.tables = [self._table(lengths[lang]) for lang in self.languages]
-        self.costs = np.array([np.log2(max(len(lengths[lang]), 2)) for lang in self.languages])
+        # A phrase costs the same in every language: a short sample must not be a cheap one.
+        longest = max((len(found) for found in lengths.values()), default=2)
+        self.costs = np.full(len(self.languages), np.log2(max(longest, 2)))
 
     @staticmethod
     def _points(text: str) -> np.ndarray:

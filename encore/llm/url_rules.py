@@ -58,18 +58,26 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 def address(url: Column) -> Column:
     """A URL's host, path and query: what stays when scheme and fragment change."""
-    query = F.regexp_extract(url, r"(\?[^#]*)", 1)
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
     return F.when(host_of(url) != "", F.concat(host_of(url), path_of(url), query))
 
 
+def attribute(tag: Column, name: str) -> Column:
+    """Value of a tag's first attribute of this name, quoted or not; empty without it."""
+    pairs = F.regexp_extract_all(tag, F.lit(r"[^\s\"'=<>/]+\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)"), 0)
+    own = F.try_element_at(F.filter(pairs, lambda pair: pair.rlike(rf"(?i)^{name}\s*=")), F.lit(1))
+    return F.coalesce(F.regexp_replace(own, r"(?s)^[^=]*=\s*([\"']?)(.*)\1$", "$2"), F.lit(""))
+
+
 def named_targets(html: Column) -> Column:
     """URLs that a page names as its canonical address or redirects to by a refresh."""
-    links = F.regexp_extract_all(html, F.lit(r"(?i)<(?:link|meta)\b([^>]*)>"), 1)
-    canonical = F.filter(links, lambda a: a.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"))
-    refresh = F.filter(links, lambda a: a.rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"))
+    shown = F.regexp_replace(html, r"(?s)<!--.*?-->", "")
+    links = F.regexp_extract_all(shown, F.lit(r"(?i)<(?:link|meta)\b((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"), 1)
+    canonical = F.filter(links, lambda a: attribute(a, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)"))
+    refresh = F.filter(links, lambda a: attribute(a, "http-equiv").rlike(r"(?i)^\s*refresh\s*$"))
     return F.concat(
-        F.transform(canonical, lambda a: F.regexp_extract(a, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
-        F.transform(refresh, lambda a: F.regexp_extract(a, r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
+        F.transform(canonical, lambda a: F.trim(attribute(a, "href"))),
+        F.transform(refresh, lambda a: F.regexp_extract(attribute(a, "content"), r"(?i)^[^;,]*[;,]\s*url\s*=\s*[\"']?([^\"'\s]+)", 1)))
 
 
 #: Character references in an attribute; a name without ";" before "=" or a letter is plain text.

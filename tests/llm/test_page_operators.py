@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from encore.llm import url_rules, warc
 from encore.llm.html_text import main_text
@@ -34,6 +35,21 @@ def test_wrappers_with_furniture_names_keep_the_article():
         assert main_text(f"<body>{start}<p>{words}</p>{end}{comments}</body>") == words
 
 
+def test_pages_without_head_end_tables_and_names_inside_the_article():
+    words = ("A longer sentence, with commas and an end. " * 5).strip()
+    assert main_text(f"<html><head><title>T</title><body><p>{words}</body>") == words
+    assert main_text(f"<title>T</title><meta charset=utf-8><p>{words}") == words
+    assert main_text(f"<body><table><tr><td>{words}<td>Cell, too.</table><p>{words}") == f"{words}\nCell, too.\n{words}"
+    assert main_text(f"<article><p>We saw <em class=related>odd</em> things.<p>{words}</article>") == "We saw odd things.\n" + words
+    assert main_text(f"<article><h1 class=header>Title</h1><p class='share-price'>It fell.<p>{words}</article>") == f"Title\nIt fell.\n{words}"
+
+
+def test_time_grows_in_proportion_to_unclosed_elements():
+    start = time.process_time()
+    assert main_text("".join(f"<div>Line {k}, and more." for k in range(20_000))).count("\n") == 19_999
+    assert time.process_time() - start < 10
+
+
 def test_archives_round_trip_over_any_ranges(spark):
     long = "<p>" + "é x " * 400
     pages = [(1, "http://a/1", long), (2, "http://a/2", long), (3, None, long), (4, "u", "short"), (5, "u", "short"),
@@ -73,3 +89,17 @@ def test_relative_and_escaped_targets_are_aliases(spark):
     rows = url_rules.judge_urls(spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING"),
                                 [Rule("block", "net", "/es/")]).collect()
     assert {r["page_id"]: r["verdict"] for r in rows} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
+def test_only_real_attributes_of_shown_tags_name_aliases(spark):
+    blocked = "http://foo.net/es/"
+    pages = [("""<meta http-equiv=refresh content="0; url=/b#part?x">""", "allow"),  # names /b, which is blocked below only with ?x
+             (f"""<link rel="canonical" title="it's" href="{blocked}">""", "block"),
+             (f"""<link rel=canonical data-href="{blocked}" href="/free">""", "allow"),
+             (f"""<!-- <link rel=canonical href="{blocked}"> -->""", "allow"),
+             (f"""<link rel=canonical title='a > b' href='{blocked}'>""", "block"),
+             ("<link " + "a='b' " * 20_000 + f"rel=canonical href={blocked}>", "block")]
+    rows = [(k, f"http://foo.net/{k}", html) for k, (html, _) in enumerate(pages)]
+    rows.append((99, "http://foo.net/b?x", f"<link rel=canonical href={blocked}>"))
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING"), [Rule("block", "net", "/es/")])
+    assert {r["page_id"]: r["verdict"] for r in found.collect()} == {**{k: v for k, (_, v) in enumerate(pages)}, 99: "block"}

@@ -165,6 +165,9 @@ def test_language_edge_cases_and_held_out_accuracy(spark, data_dir):
     parser = language.CrossParser({"aa": "la casa de la", "bb": "the house of the"})
     assert parser.best([None, "", "12 !", "the house", "la casa"])[0] == ["und", "und", "und", "bb", "aa"]
     assert language.CrossParser({}).best(["x"])[0] == ["und"]
+    texts = ["the house", "la casa", "oh the house", "of la la"]
+    with_short = language.CrossParser({"aa": "la casa de la", "bb": "the house of the", "cc": "ok"})
+    assert with_short.best(texts)[0] == parser.best(texts)[0]  # a tiny sample takes nothing over
     folder = os.path.join(data_dir, "sf0.01")
     truth = read_table(spark, folder, "documents").select("doc_id", "lang")
     found = identify_language(spark, folder).where("held_out").join(truth, "doc_id")
