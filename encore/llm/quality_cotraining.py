@@ -13,7 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import linear
@@ -22,7 +22,7 @@ from encore.llm.quality_rules import BUCKET_BITS, ngram_buckets, ngram_row
 from encore.llm.storage import stored
 from encore.llm.words import encoded, word_codes
 
-#: Most labelled documents that a model learns from, and most pseudo-labels of each value.
+#: Most labelled documents that a model learns from, and about as many pseudo-labels of each value.
 LABELLED_ROWS, PSEUDO_ROWS = 5_000, 1_000
 ROUNDS = 2
 #: A pseudo-label needs at least this probability.
@@ -85,20 +85,25 @@ def fit_views(rows: pd.DataFrame) -> tuple[linear.LinearModel, linear.LinearMode
     return models[0], models[1]
 
 
-def pseudo_labels(spark: SparkSession, models, docs: DataFrame, most: int) -> DataFrame:
-    """doc_id with labels for_text and for_about, from all of ``docs`` that the other view is sure of.
+def pseudo_labels(spark: SparkSession, models, docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """doc_id with labels for_text and for_about, from all unlabelled documents that the other view is sure of.
 
-    Of each view and label, ``most`` documents are taken, spread evenly by a hash of their ids.
+    About ``most`` documents of each view and label are taken, spread evenly by a hash of their
+    ids. Only ids and labels are joined and shuffled, never texts.
     """
     p = docs.select("doc_id", view_probabilities(spark, models, F.col("text"), F.col("lang"), F.col("source")).alias("_p"))
-    both = p.select("doc_id", F.explode(F.array(
+    both = p.where("doc_id IS NOT NULL").select("doc_id", F.explode(F.array(
         F.struct(F.lit("for_about").alias("pupil"), F.col("_p.content").alias("p")),
         F.struct(F.lit("for_text").alias("pupil"), F.col("_p.about").alias("p")))).alias("_v")).select("doc_id", "_v.*")
     sure = (both.where((F.col("p") >= SURE) | (F.col("p") <= 1 - SURE))
             .select("doc_id", "pupil", (F.col("p") >= 0.5).cast("double").alias("label")))
-    spread = Window.partitionBy("pupil", "label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (sure.withColumn("_place", F.row_number().over(spread)).where(F.col("_place") <= most)
-            .groupBy("doc_id").pivot("pupil", ["for_text", "for_about"]).agg(F.max("label")))
+    sure = stored(sure.join(labels.select("doc_id"), "doc_id", "left_anti"), "sure-labels")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    taken = F.lit(False)
+    for row in sure.groupBy("pupil", "label").count().collect():  # four rows at most
+        taken = taken | ((F.col("pupil") == row["pupil"]) & (F.col("label") == row["label"]) & (place < 1_000_000 * most / row["count"]))
+    return sure.where(taken).groupBy("doc_id").agg(
+        *(F.max(F.when(F.col("pupil") == pupil, F.col("label"))).alias(pupil) for pupil in ("for_text", "for_about")))
 
 
 def train_quality_views(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, most: int = PSEUDO_ROWS):
@@ -107,11 +112,10 @@ def train_quality_views(docs: DataFrame, labels: DataFrame, labelled: int = LABE
     own = docs.select("doc_id", "text", "lang", "source")
     none = F.lit(None).cast("double")
     rated = (labelled_sample(own, labels, "quality", labelled).withColumn("for_text", none).withColumn("for_about", none))
-    others = own.where(F.col("doc_id").isNotNull()).join(labels.select("doc_id"), "doc_id", "left_anti")
     models = trained(rated, fit_views)
     for _ in range(ROUNDS if models else 0):
-        # At most four times ``most`` ids, so their broadcast is bounded.
-        chosen = stored(pseudo_labels(spark, models, others, most).withColumnRenamed("doc_id", "_id"), "pseudo-labels")
+        # About four times ``most`` ids, so their broadcast is bounded.
+        chosen = stored(pseudo_labels(spark, models, own, labels, most).withColumnRenamed("doc_id", "_id"), "pseudo-labels")
         taught = (own.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
                   .select(*own.columns, F.lit(None).cast("int").alias("label"), "for_text", "for_about"))
         models = trained(rated.unionByName(taught), fit_views)
