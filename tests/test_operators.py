@@ -11,7 +11,7 @@ from encore.operators.graph import bipartite_components, connected_components, p
 from encore.operators.guards import not_in
 from encore.operators.quantiles import exact_percentiles
 from encore.operators.sessions import change_points, gap_session_starts
-from encore.plans.models import similar_users
+from encore.plans.models import agreeing, similar_users, sketch
 
 
 def test_not_in_matches_sql(spark):
@@ -302,3 +302,10 @@ def test_transitions_match_brute_force_across_hours(spark):
         for (_, a), (_, b) in zip(seq, seq[1:]):
             want[(a, b)] += 1
     assert got == {k: float(v) for k, v in want.items()}
+
+
+def test_sketches_count_equal_hash_bytes(spark):
+    a, b = [5, 256 + 7, -1, 0, 9, 128, 255, 64, 3, 1], [5, 7, -1, 1, 9, 129, 127, 64, 2, 257]
+    df = spark.createDataFrame([(a, b)], "a ARRAY<BIGINT>, b ARRAY<BIGINT>")
+    df = df.select(sketch("a", 10).alias("x"), sketch("b", 10).alias("y"))
+    assert df.select(agreeing("x", "y", 10)).first()[0] == sum(i % 256 == j % 256 for i, j in zip(a, b))
