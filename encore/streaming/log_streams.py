@@ -9,6 +9,9 @@ nothing is added twice. Readers union the batch folders.
 Jobs run with ``trigger(availableNow=True)``: each call processes what has landed
 and stops, so a scheduler can call them repeatedly; stopping and restarting between
 calls resumes from the checkpoint.
+
+``files_per_batch`` sets how many files a micro-batch takes. Each batch has fixed costs, so a
+backlog of many files is read sooner with None: a batch then takes files up to ``BATCH_BYTES``.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ LOG_SCHEMA = T.StructType(
 LINES_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
-
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType = LOG_SCHEMA,
@@ -36,6 +39,8 @@ def read_landing(spark: SparkSession, landing: str, schema: T.StructType = LOG_S
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(landing)
 
 

@@ -61,3 +61,12 @@ def test_a_future_dated_play_drops_no_later_play(spark):
         (1, 23, 1), (2, 1, 2), (3, 1, 1)]
     assert sum(r["n_plays"] for r in rows) == 5
     assert log_streams.too_late_rows(spark, out) == 1
+
+
+def test_a_backlog_of_many_small_files_is_one_batch(spark):
+    landing, out = new_run_dir(spark, "landing"), new_run_dir(spark, "hours")
+    _land(spark, landing, events(spark, [{"user_id": k, "ts": k} for k in range(12)], datetime(1970, 1, 1, 1)).repartition(6))
+    log_streams.hourly_plays(spark, landing, out, files_per_batch=None)
+    counts = log_streams.read_batches(spark, out, "counts", "n BIGINT")
+    assert [r["batch"] for r in counts.where("n > 0").select("batch").distinct().collect()] == [0]
+    assert log_streams.hourly_plays_result(spark, out).first()["n_plays"] == 12
