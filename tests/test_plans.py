@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from encore.operators import star as operators_star
 from encore.operators.star import build_songs, build_songplays
 from encore.plans import activity, listening_graph, star
 from encore.plans.warehouse import Warehouse
@@ -42,3 +43,22 @@ def test_no_python_or_cartesian_in_hot_paths(spark, small):
 
 def test_top_k_limits_before_the_shuffle(spark, small):
     assert "WindowGroupLimit" in plan(activity.top_songs_by_level(spark, small))
+
+
+def test_the_fact_build_holds_no_hot_song_in_memory(spark, small):
+    keep = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        p = plan(star.songplays(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", keep)
+    assert "ShuffledHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_more_plays_are_compared_in_more_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(operators_star, "ROWS_PER_TASK", 50)
+    facts = star.songplays(spark, small)
+    n_plays = listen_log(spark, small).where("page = 'NextSong'").count()
+    assert n_plays > 50 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {-(-n_plays // 50)}), REPARTITION_BY_NUM" in plan(facts)
+    assert facts.count() == facts.distinct().count()
