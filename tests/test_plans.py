@@ -62,3 +62,13 @@ def test_more_plays_are_compared_in_more_tasks(spark, small, monkeypatch):
     assert n_plays > 50 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert f", {-(-n_plays // 50)}), REPARTITION_BY_NUM" in plan(facts)
     assert facts.count() == facts.distinct().count()
+
+
+def test_details_join_stored_buckets_without_sorting_or_shuffling_plays(spark, small):
+    wh = Warehouse(spark, buckets=4).reset()
+    wh.append("songplays", star.songplays(spark, small))
+    wh.append("songs", build_songs(song_catalogue(spark, small)))
+    artists = spark.createDataFrame([("A1", "Ann")], "artist_id STRING, name STRING")
+    p = plan(star.plays_with_details(wh.table("songplays"), wh.table("songs"), artists))
+    assert "ShuffledHashJoin [song_id" in p
+    assert "Exchange hashpartitioning(song_id" not in p
