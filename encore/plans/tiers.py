@@ -174,10 +174,12 @@ class LevelHistoryTable:
 
 def level_history_by_day(spark: SparkSession, log: DataFrame, n_merges: int = 2) -> DataFrame:
     """Merge the log into a tier-history table in ordered groups of landed days."""
-    rows = log.where(F.col("user_id").isNotNull()).distinct()
-    days = rows.select(F.to_date("landed_at").alias("landed_day")).distinct()
+    # Only what decides a version travels; each merge removes repeated rows.
+    rows = (log.where(F.col("user_id").isNotNull())
+            .select("user_id", "ts", "item_session", "level", F.to_date("landed_at").alias("landed_day")))
+    days = rows.select("landed_day").distinct()
     days = days.withColumn("_grp", F.ntile(n_merges).over(Window.orderBy("landed_day")))
-    grouped = rows.join(days, F.to_date(rows["landed_at"]) == days["landed_day"]).drop("landed_day")
+    grouped = rows.join(F.broadcast(days), "landed_day").drop("landed_day")
     table = LevelHistoryTable(spark)
     for g in range(1, n_merges + 1):
         table.merge(grouped.where(F.col("_grp") == g), grouped.where(F.col("_grp") <= g))

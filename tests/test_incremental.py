@@ -142,6 +142,15 @@ def test_level_history_merges_equal_one_pass(spark):
     assert sorted(tuple(r) for r in late.table().collect()) == want
 
 
+def test_level_history_moves_only_what_decides_a_version(spark, monkeypatch):
+    from encore.plans import tiers
+    merged = []
+    monkeypatch.setattr(tiers.LevelHistoryTable, "merge", lambda self, rows, so_far: merged.append(rows))
+    tiers.level_history_by_day(spark, events(spark, [dict(user_id=1, ts=T0)], landed_at=dt.datetime(2024, 9, 1)))
+    assert {"user_id", "ts", "item_session", "level"} <= set(merged[0].columns)
+    assert not {"user_agent", "location", "song", "registration"} & set(merged[0].columns)
+
+
 def test_stream_sessions_rebuild_only_the_tail_yet_match_batch(spark):
     root = tempfile.mkdtemp(prefix="stream-tail-")
     landing = root + "/landing"
