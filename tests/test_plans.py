@@ -64,6 +64,18 @@ def test_more_plays_are_compared_in_more_tasks(spark, small, monkeypatch):
     assert facts.count() == facts.distinct().count()
 
 
+def test_rows_per_task_hold_with_many_shuffle_partitions(spark):
+    facts = spark.range(100).selectExpr(*[f"id AS {c}" for c in operators_star.SONGPLAY_COLUMNS])
+    n_tasks = spark.sparkContext.defaultParallelism + 1
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        p = plan(operators_star.distinct_facts(facts, n_tasks * operators_star.ROWS_PER_TASK))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in p
+
+
 def test_details_join_stored_buckets_without_sorting_or_shuffling_plays(spark, small):
     wh = Warehouse(spark, buckets=4).reset()
     wh.append("songplays", star.songplays(spark, small))
