@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.timefns import event_time, instant_to_ntz, ntz_to_instant
+from encore.operators.guards import lacking
 from encore.operators.sessions import gap_session_starts
 from encore.schemas import LOG_COLUMNS, STAGING_EVENT_FIELDS
 from encore.session import ensure_checkpoint_dir, read_if_present
@@ -31,7 +32,7 @@ LOG_SCHEMA = T.StructType(
 LINES_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("landed_at", T.TimestampNTZType()), T.StructField("line", T.StringType())])
-BATCH_BYTES = 128 * 1024 * 1024
+BATCH_BYTES = 512 * 1024 * 1024
 
 
 def read_landing(spark: SparkSession, landing: str, schema: T.StructType = LOG_SCHEMA,
@@ -59,21 +60,43 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 
 # --------------------------------------------------------------------------- dedup
+def without_repeats(rows: DataFrame, folder: str) -> DataFrame:
+    """``rows`` with one copy of each exactly repeated row, moving only rows that may be repeats.
+
+    Hashes that occur more than once are kept in ``folder``; only rows with such a hash are
+    compared in full. ``rows`` is read twice.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").write.mode("overwrite").parquet(folder)
+    repeated = rows.sparkSession.read.schema("_hash BIGINT").parquet(folder)
+    once = hashed.join(repeated, "_hash", "left_anti")
+    return once.unionByName(hashed.join(repeated, "_hash", "left_semi").distinct()).drop("_hash")
+
+
 def dedup_events(spark: SparkSession, landing: str, out_root: str, files_per_batch: int | None = 1) -> None:
     """Keep one copy of each exactly repeated log row.
 
-    Exact repeats share their file and so their landed_at; a watermark on landed_at
-    lets the de-duplication state of a file be dropped once later files arrive.
+    Exact repeats share their landed_at. So a batch's rows are compared with each other, and
+    only those landed no later than a stored row with the rows stored for the same times.
     """
-    rows = read_landing(spark, landing, files_per_batch=files_per_batch)
-    rows = rows.withColumn("_landed", ntz_to_instant("landed_at"))
-    unique = (rows.withWatermark("_landed", "1 hour").dropDuplicates(LOG_COLUMNS + ["_landed"])
-              .drop("_landed"))
-    _run(unique.writeStream.format("parquet").option("path", f"{out_root}/rows"), f"{out_root}/_checkpoint")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA)
+
+    def process(df: DataFrame, batch_id: int) -> None:
+        unique = without_repeats(df, _batch_dir(out_root, "repeats", batch_id))
+        stored = read_batches(spark, out_root, "rows", columns).where(F.col("batch") < batch_id)
+        if not stored.isEmpty():
+            last, first = (F.lit(None if t is None else str(t)).cast("timestamp_ntz") for t in (
+                stored.agg(F.max("landed_at")).first()[0], df.agg(F.min("landed_at")).first()[0]))
+            again = F.coalesce(F.col("landed_at") <= last, F.lit(True))
+            near = stored.where(F.col("landed_at").isNull() | (F.col("landed_at") >= first))
+            unique = unique.where(~again).unionByName(lacking(unique.where(again), near, LOG_COLUMNS))
+        unique.write.mode("overwrite").parquet(_batch_dir(out_root, "rows", batch_id))
+
+    _run(read_landing(spark, landing, files_per_batch=files_per_batch).writeStream.foreachBatch(process), f"{out_root}/_checkpoint")
 
 
 def deduped_rows(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{out_root}/rows")
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{out_root}/rows").select(*LOG_COLUMNS)
 
 
 # --------------------------------------------------------------------------- hourly plays

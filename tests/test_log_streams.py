@@ -70,3 +70,18 @@ def test_a_backlog_of_many_small_files_is_one_batch(spark):
     counts = log_streams.read_batches(spark, out, "counts", "n BIGINT")
     assert [r["batch"] for r in counts.where("n > 0").select("batch").distinct().collect()] == [0]
     assert log_streams.hourly_plays_result(spark, out).first()["n_plays"] == 12
+
+
+def test_repeats_are_dropped_within_a_batch_and_between_batches_whatever_the_order(spark):
+    landing, out = new_run_dir(spark, "landing"), new_run_dir(spark, "rows")
+    late, early = datetime(1970, 1, 3), datetime(1970, 1, 2)
+    new = events(spark, [{"user_id": 1, "ts": 1}, {"user_id": 1, "ts": 1}, {"user_id": None, "ts": 2}], late)
+    _land(spark, landing, new.coalesce(1))
+    log_streams.dedup_events(spark, landing, out)
+    # An older file lands afterwards, and one repeats rows of the first.
+    old = events(spark, [{"user_id": 1, "ts": 1}, {"user_id": 2, "ts": 3}], early)
+    _land(spark, landing, old.coalesce(1), new.coalesce(1))
+    log_streams.dedup_events(spark, landing, out)
+    got = log_streams.deduped_rows(spark, out)
+    assert got.count() == 4 == got.distinct().count()
+    assert got.exceptAll(new.unionByName(old).distinct()).isEmpty()
