@@ -56,6 +56,20 @@ def _top_level_values(key: str, depth: int = 4) -> str:
     return rf"(?:^\s*+\{{|\G(?<!^)\s*+,)(?:(?!{own})\s*+{_STRING}\s*+:\s*+{value}\s*+,)*+{own}({value})"
 
 
+def _spelled(line: Column, key: str) -> Column:
+    """The text of the last value that the line's object holds under ``key``, as the line spells it.
+
+    In an object without inner ones every member named ``key`` is its own, so the last such name
+    is cut out of the line as it is; only other lines are stepped through member by member.
+    """
+    name = f'"{key}"'
+    rest = F.substring_index(line, name, -1)
+    simple = (F.locate("{", line, 2) == 0) & rest.startswith(":") & ~line.contains("\\" + name)
+    cut = F.substring_index(F.substring_index(F.substr(rest, F.lit(2)), ",", 1), "}", 1)
+    found = F.regexp_extract_all(line, F.lit(_top_level_values(key)), F.lit(1))
+    return F.trim(F.when(simple, cut).otherwise(F.try_element_at(found, F.lit(-1))), F.lit(" \t\r\n"))
+
+
 def _blank(line: Column) -> Column:
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
@@ -64,29 +78,31 @@ def parsed_object(line: Column) -> Column:
     """The line's single JSON object as a VARIANT, or null if the line is not exactly one object.
 
     The line must parse both as an array's only element and as an object's only member:
-    whatever follows a first value breaks at least one of the two. An object may repeat
-    a key; the last value counts.
+    whatever follows a first value breaks at least one of the two. Only a "]" can end the
+    array early, so most lines are parsed once. An object may repeat a key; the last value counts.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     trimmed = F.trim(line, F.lit(" \t\r\n"))
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
     return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}") & wrapped.isNotNull() & member.isNotNull()
+        trimmed.startswith("{") & trimmed.endswith("}") & wrapped.isNotNull()
+        & F.when(line.contains("]"), member.isNotNull()).otherwise(True)
         & F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
         F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, is_bad) of a bound value given as text; "" and null give null."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """The number that a bound value's text stands for; null if there is none."""
     trimmed = F.trim(text, F.lit(" \t\r\n"))
+    number = F.when(trimmed.rlike(f"^{_NUMBER}$"), trimmed.try_cast(dtype))
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         # A whole number may be written with a zero fraction (10.0) or an exponent (1.5E3).
-        exact = F.when(trimmed.rlike(f"^{_NUMBER}$") & trimmed.rlike("[.eE]"), trimmed.try_cast("decimal(38,18)"))
-        trimmed = F.when(exact == F.floor(exact), F.floor(exact).cast("string")).otherwise(trimmed)
-    present = text.isNotNull() & (trimmed != "")
-    value = F.when(present & trimmed.rlike(f"^{_NUMBER}$"), trimmed.try_cast(dtype))
-    return value.cast(dtype), present & value.isNull()
+        exact = trimmed.try_cast("decimal(38,18)")
+        whole = F.when(exact == F.floor(exact), F.floor(exact).cast("string")).otherwise(trimmed).try_cast(dtype)
+        number = (F.when(trimmed.rlike("^-?[0-9]+$"), trimmed.try_cast(dtype))
+                  .when(trimmed.rlike(f"^{_NUMBER}$"), whole))
+    return number.cast(dtype)
 
 
 def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType]],
@@ -94,8 +110,8 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
     """Parse and type each line; adds ``reason`` and the bound columns.
 
     ``bindings`` lists (column, variant path, key, type) in staged column order.
-    Blank lines are dropped. Each line is parsed twice in total, whatever the number of
-    columns: once as a VARIANT to check it is exactly one object, once by ``from_json``
+    Blank lines are dropped. Nearly every line is parsed twice in total, whatever the number
+    of columns: once as a VARIANT to check it is exactly one object, once by ``from_json``
     with every top-level key read as text. Numeric columns cast that text; text columns
     keep it, except that a bare JSON number keeps its own spelling in the line.
     Keys below the top level are read from the VARIANT.
@@ -106,7 +122,7 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
     schema = ", ".join(f"`{key}` STRING" for _, _, key, _ in top) or "`_none` STRING"
     base = (lines.where(~_blank(line))
             .select(*keep, parsed_object(line).alias("__obj"), F.from_json(line, schema).alias("__s")))
-    values, bads = [], []
+    values, bad = [], F.lit(False)
     for name, path, key, dtype in bindings:
         if (name, path, key, dtype) in top:
             text = F.col("__s").getField(key)
@@ -115,20 +131,15 @@ def stage_lines(lines: DataFrame, bindings: list[tuple[str, str, str, T.DataType
         if isinstance(dtype, T.StringType):
             own = F.try_variant_get("__obj", path, "variant")
             number = text.rlike(r"^-?[0-9]") & F.schema_of_variant(own).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-            found = F.regexp_extract_all(line, F.lit(_top_level_values(key)), F.lit(1))
-            spelled = F.trim(F.try_element_at(found, F.lit(-1)), F.lit(" \t\r\n"))  # a repeated key: the last value counts
-            value = F.when(number, F.coalesce(spelled, text)).otherwise(text)
-            bad = F.lit(False)
+            value = F.when(number, F.coalesce(_spelled(line, key), text)).otherwise(text)
         else:
-            value, bad = _typed(text, dtype)
+            value = _typed(text, dtype)
+            bad = bad | (text.isNotNull() & (F.trim(text, F.lit(" \t\r\n")) != "") & F.col(f"__values.{name}").isNull())
         values.append(value.alias(name))
-        bads.append(bad)
-    any_bad = F.lit(False)
-    for b in bads:
-        any_bad = any_bad | b
-    reason = (F.when(F.col("__obj").isNull(), F.lit("malformed"))
-              .when(any_bad, F.lit("bad_value")))
-    return base.select(*keep, reason.alias("reason"), *values)
+    # The reason looks at the finished values, so no value is worked out twice.
+    typed = base.withColumn("__values", F.struct(*values))
+    reason = F.when(F.col("__obj").isNull(), F.lit("malformed")).when(bad, F.lit("bad_value"))
+    return typed.select(*keep, reason.alias("reason"), *[F.col(f"__values.{name}").alias(name) for name, _, _, _ in bindings])
 
 
 def log_bindings(paths: list[tuple[int, str]]) -> list[tuple[str, str, str, T.DataType]]:

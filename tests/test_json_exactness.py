@@ -26,6 +26,14 @@ from tests.test_staging import PATHS
     ('{"ts":1},"w":{"a":1}', "malformed", None, None),
     ('{"ts":1,"ts":2}', None, "ts", 2),
     ('{"song":"a","song":1.50 , "x":{"song":3}, "song":2.0e1 }', None, "song", "2.0e1"),
+    ('{"song":1.50,"level":"a \\"song\\": 6"}', None, "song", "1.50"),
+    ('{"x\\"song":9,"song":3.10,"x\\"song":4}', None, "song", "3.10"),
+    ('{"song":1.0,"song" : 2.50\n}', None, "song", "2.50"),
+    ('{"song":2.50,"level":"song"}', None, "song", "2.50"),
+    ('{"song":2.50,"level":"a{b"}', None, "song", "2.50"),
+    ('{"song":1.' + "0" * 900 + '}', None, "song", "1." + "0" * 900),
+    ('{"level":"a]","ts":3}', None, "ts", 3),
+    ('{"ts":1}]', "malformed", None, None),
     ('{"ts":1.541990258796E12}', None, "ts", 1541990258796),
     ('{"ts":"15e-1"}', "bad_value", None, None),
     ('{"status":1e10}', "bad_value", None, None),
