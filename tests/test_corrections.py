@@ -118,6 +118,12 @@ def test_taking_back_the_latest_load_restores_the_reports(spark, small):
     assert load(october) == second
 
 
+def test_staged_events_stay_in_the_order_they_land_in(spark):
+    wh = Warehouse(spark, buckets=2).reset()
+    wh.stage(staged(events(spark, [dict(user_id=1, ts=ts) for ts in (3000, 1000, 2000)])).coalesce(1), None)
+    assert [r["ts"] for r in wh.table("staging_events").collect()] == [3000, 1000, 2000]
+
+
 def test_dropping_the_tables_deletes_their_files(spark):
     wh = _loaded(spark)
     old = wh.generation
