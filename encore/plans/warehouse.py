@@ -163,7 +163,9 @@ class Warehouse:
             gathered = rows.withColumn("_bucket", F.pmod(F.hash(spec.bucket_by), F.lit(self.buckets)))
             rows = gathered.hint("rebalance", "_bucket").drop("_bucket")
         elif spec.sort_by:
-            rows = rows.repartitionByRange(spec.sort_by).sortWithinPartitions(spec.sort_by)
+            # The other columns share the rows of a very frequent key out among tasks.
+            others = [c for c in spec.columns if c not in (spec.sort_by, spec.id_column)]
+            rows = rows.repartitionByRange(spec.sort_by, *others).sortWithinPartitions(spec.sort_by)
         if spec.id_column and not keep_ids:
             known = [r["last_id"] for r in self._log if r["table_name"] == name and r["last_id"] is not None]
             rows = with_row_id(rows, spec.id_column, max(known, default=-1) + 1)

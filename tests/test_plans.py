@@ -76,6 +76,11 @@ def test_rows_per_task_hold_with_many_shuffle_partitions(spark):
     assert f", {n_tasks}), REPARTITION_BY_NUM" in p
 
 
+def test_missed_plays_are_dealt_out_before_they_are_compared(spark, small):
+    p = plan(operators_star.unmatched_plays(listen_log(spark, small), song_catalogue(spark, small)))
+    assert "REPARTITION_BY_COL" in p and "ShuffledHashJoin" in p and "SortMergeJoin" not in p
+
+
 def test_details_join_stored_buckets_without_sorting_or_shuffling_plays(spark, small):
     wh = Warehouse(spark, buckets=4).reset()
     wh.append("songplays", star.songplays(spark, small))
